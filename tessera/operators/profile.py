@@ -181,37 +181,38 @@ def correlation_matrix(df: DataFrame, cols: list[str], zero_missing: bool = True
         aggs.append(F.var_samp(a).alias(f"v_{i}"))
         for j in range(i + 1, len(cols)):
             aggs.append(F.covar_samp(a, cols[j]).alias(f"c_{i}_{j}"))
-    stats = x.agg(*aggs)
-    cells = []
+    row = x.agg(*aggs).first()  # k(k+1)/2 numbers for k columns
+    out = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            vi, vj = F.col(f"v_{i}"), F.col(f"v_{j}")
-            cov = vi if i == j else F.col(f"c_{min(i, j)}_{max(i, j)}")
-            r = F.when((vi > 0) & (vj > 0), F.least(F.greatest(cov / F.sqrt(vi * vj), F.lit(-1.0)), F.lit(1.0)))
+            vi, vj = row[f"v_{i}"], row[f"v_{j}"]
             if i == j:
-                r = F.when(vi > 0, F.lit(1.0))
-            cells.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r")))
-    return stats.select(F.inline(F.array(*cells)))
+                r = 1.0 if vi and vi > 0 else None
+            else:
+                cov = row[f"c_{min(i, j)}_{max(i, j)}"]
+                r = max(-1.0, min(1.0, cov / (vi * vj) ** 0.5)) if vi and vj and vi > 0 and vj > 0 else None
+            out.append((a, b, r))
+    return df.sparkSession.createDataFrame(out, "a string, b string, r double")
 
 
 def histograms(df: DataFrame, cols: list[str], bins: int = 25) -> DataFrame:
     """Equal-width counts per column, all bins listed, the maximum in the last bin."""
     long = long_values(df, cols).where(~_missing(F.col("value")))
-    rng = long.groupBy("column_name").agg(F.min("value").alias("m"), F.max("value").alias("M"))
+    rng = long.groupBy("column_name").agg(F.min("value").alias("lo_v"), F.max("value").alias("hi_v"))
     # one row per column: a bounded broadcast
-    w = (F.col("M") - F.col("m")) / bins
-    b = F.when(F.col("M") == F.col("m"), 0).otherwise(
-        F.least(F.floor((F.col("value") - F.col("m")) / w), F.lit(bins - 1))
+    w = (F.col("hi_v") - F.col("lo_v")) / bins
+    b = F.when(F.col("hi_v") == F.col("lo_v"), 0).otherwise(
+        F.least(F.floor((F.col("value") - F.col("lo_v")) / w), F.lit(bins - 1))
     ).cast("int")
     counts = long.join(F.broadcast(rng), "column_name").groupBy("column_name", b.alias("bin")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    grid = rng.select("column_name", "m", "M", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    grid = rng.select("column_name", "lo_v", "hi_v", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return grid.join(counts, ["column_name", "bin"], "left").select(
         "column_name",
         "bin",
-        (F.col("m") + F.col("bin") * w).alias("lower"),
-        (F.col("m") + (F.col("bin") + 1) * w).alias("upper"),
+        (F.col("lo_v") + F.col("bin") * w).alias("lower"),
+        (F.col("lo_v") + (F.col("bin") + 1) * w).alias("upper"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )
 
