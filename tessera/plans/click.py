@@ -374,3 +374,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+# Reference SQL (DuckDB dialect) for click-through per categ_6 value, used in tests.
+RESPONSE_RATE_SQL = """
+SELECT categ_6,
+       count(*) AS impressions,
+       count(*) FILTER (WHERE label = 1) AS clicks,
+       count(*) FILTER (WHERE label = 1) / count(*) AS ctr,
+       (count(*) FILTER (WHERE label = 1) / count(*)) * (1 - count(*) FILTER (WHERE label = 1) / count(*)) AS label_var
+FROM click_log
+GROUP BY categ_6
+"""

@@ -240,3 +240,11 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
         )
     finally:
         data.release()
+
+
+# Reference SQL (DuckDB dialect) for label combinations, used in tests.
+LABEL_OVERLAP_SQL = """
+SELECT toxic, severe_toxic, obscene, threat, insult, identity_hate, count(*) AS n
+FROM comments
+GROUP BY ALL
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.time import utc_timestamp
 from tessera.operators import telemetry as te
 from tessera.session import job_dir
 from tessera.sources import sinks
@@ -14,7 +15,7 @@ AS_OF = "2018-10-01 12:00:00"
 
 
 def _as_of(as_of: str):
-    return F.to_timestamp(F.lit(as_of))
+    return utc_timestamp(as_of)
 
 
 def metric_samples(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:

@@ -143,3 +143,13 @@ def stream_message_counts(spark: SparkSession, root: str) -> DataFrame:
     out = _stream_dir(spark, "stream_message_counts")
     sp.message_counts(spark, root, out)
     return sp.read_message_counts(spark, out)
+
+
+# Reference SQL (DuckDB dialect) for raw messages per 15-second arrival window, used in tests.
+MESSAGE_COUNTS_SQL = """
+SELECT to_timestamp(floor(epoch_us(arrived_at) / 15000000) * 15) AS window_start,
+       to_timestamp(floor(epoch_us(arrived_at) / 15000000) * 15 + 15) AS window_end,
+       count(*) AS n_messages
+FROM post_stream
+GROUP BY ALL
+"""

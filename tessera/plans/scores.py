@@ -60,3 +60,21 @@ def compare_models(spark: SparkSession, root: str) -> DataFrame:
     return ev.compare_models(per).select(
         "model", "mean_roc_auc", "mean_recall", "mean_average_precision", "n_targets", "rank"
     )
+
+
+# Reference SQL (DuckDB dialect) for mean log loss per model and label, used in tests.
+LOG_LOSS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM comment_scores),
+long AS (
+  UNPIVOT s ON toxic, severe_toxic, obscene, threat, insult, identity_hate INTO NAME target VALUE p
+),
+lab AS (
+  UNPIVOT (SELECT comment_id, toxic, severe_toxic, obscene, threat, insult, identity_hate FROM comments)
+  ON toxic, severe_toxic, obscene, threat, insult, identity_hate INTO NAME target VALUE y
+)
+SELECT long.model, long.target,
+       avg(CASE WHEN y = 1 THEN -ln(p + 1e-16) ELSE -ln(1 - p + 1e-16) END) AS log_loss,
+       count(*) AS n
+FROM long JOIN lab USING (comment_id, target)
+GROUP BY ALL
+"""

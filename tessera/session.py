@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
+    Falls back to ``spark.sql.warehouse.dir`` when no checkpoint folder is set.
+
     Jobs write their tables, models and streaming checkpoints below it, so
     every executor can read what another one wrote and lineage can be cut
     by writing a table rather than holding it in executor memory.
@@ -18,9 +20,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; name a shared folder for job outputs"
-        )
+        # the metastore warehouse is the other folder a cluster shares by design
+        found = spark.conf.get("spark.sql.warehouse.dir")
     return found.rstrip("/")
 
 
