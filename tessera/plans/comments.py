@@ -99,11 +99,12 @@ def lsa(spark: SparkSession, root: str, k: int = 20, n_terms: int = 10) -> DataF
     vocab_rows = vocab.orderBy("idx").collect()  # at most max_features rows
     vecs = tx.tfidf_vectors(toks, vocab_rows, df.count())
     width = len(vocab_rows)
-    rows = vecs.select("features").rdd.map(lambda r: MLlibVectors.fromML(r["features"]))
+    rows = vecs.select("features").rdd.map(lambda r: MLlibVectors.fromML(r["features"])).persist()
     mat = RowMatrix(rows, numCols=width) if width else None
     if not width:
         return spark.createDataFrame([], LSA_SCHEMA)
     svd = mat.computeSVD(min(k, width), computeU=False)
+    rows.unpersist()
     s = svd.s.toArray()
     V = svd.V.toArray()
     terms = [r["term"] for r in vocab_rows]
@@ -170,9 +171,9 @@ def _estimator(family: str, width: int, n_train: int, seed: int = 42, kind: str
     if family == "naive_bayes":
         return NaiveBayes(featuresCol="features", modelType=kind, smoothing=alpha)
     if family == "mlp":
-        return MultilayerPerceptronClassifier(featuresCol="features", layers=[width, 12, 6, 2], maxIter=200, seed=seed)
+        return MultilayerPerceptronClassifier(featuresCol="features", layers=[width, 12, 6, 2], maxIter=100, tol=1e-5, seed=seed)
     if family == "gbt":
-        return GBTClassifier(featuresCol="features", maxIter=30, maxDepth=3, stepSize=0.2, seed=seed)
+        return GBTClassifier(featuresCol="features", maxIter=20, maxDepth=3, stepSize=0.3, seed=seed)
     raise ValueError(family)
 
 
