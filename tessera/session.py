@@ -43,7 +43,7 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = False) -> str:
     return base
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back.
 
     Cuts the lineage: what follows survives the loss of any executor without
@@ -51,7 +51,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = job_dir(spark, job, fresh=True)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
