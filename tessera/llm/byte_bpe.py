@@ -20,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.session import table_path
 
@@ -228,6 +229,7 @@ def encode_texts(df: DataFrame, tokens: list[bytes], id_col: str = "doc_id", tex
 def decode_ids(df: DataFrame, tokens: list[bytes], ids_col: str = "ids") -> DataFrame:
     """Add ``decoded`` (binary): the bytes that a row's token ids stand for; null ids give null."""
     shared = df.sparkSession.sparkContext.broadcast(tuple(tokens))
+    df = df.drop("decoded")
     at = df.columns.index(ids_col)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,8 +240,7 @@ def decode_ids(df: DataFrame, tokens: list[bytes], ids_col: str = "ids") -> Data
                 found = [None if ids.as_py() is None else b"".join([table[i] for i in ids.values.to_numpy(zero_copy_only=False).tolist()]) for ids in part.column(at)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())], [*part.schema.names, "decoded"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-    return df.mapInArrow(decode, f"{fields}, decoded binary")
+    return df.mapInArrow(decode, T.StructType([*df.schema.fields, T.StructField("decoded", T.BinaryType())]))
 
 
 def token_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.session import table_path
 
@@ -387,8 +388,7 @@ def extract_text(pages: DataFrame, model: BoostedTrees | None) -> DataFrame:
                     texts.append("\n".join([forest.text[i] for i in range(a, b) if kept[i] and forest.text[i]]))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "text"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.schema)
-    return pages.mapInArrow(run, f"{fields}, text string")
+    return pages.mapInArrow(run, T.StructType([*pages.schema.fields, T.StructField("text", T.StringType())]))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

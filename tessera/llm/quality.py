@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.byte_bpe import text_groups
 from tessera.llm.words import Words, mix
@@ -152,8 +153,10 @@ def grade(quality: Column, toxic: Column) -> Column:
 def score(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """Add ``expected_grade`` and ``top_probability``, the chance of the top grade, to every document.
 
-    A null text counts as empty.  All rows and other columns stay.
+    A null text counts as empty.  All rows and other columns stay;
+    earlier columns of the two names are replaced.
     """
+    docs = docs.drop("expected_grade", "top_probability")
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the sample's telling words
     at = docs.columns.index("text")
 
@@ -172,8 +175,8 @@ def score(docs: DataFrame, model: OrdinalModel) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(tails.sum(1)), pa.array(tails[:, -1])], [*part.schema.names, "expected_grade", "top_probability"])
                 begin += len(texts)
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(run, f"{fields}, expected_grade double, top_probability double")
+    added = [T.StructField(n, T.DoubleType()) for n in ("expected_grade", "top_probability")]
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *added]))
 
 
 def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
