@@ -224,7 +224,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     clusters = connected_components(near)
 
     pieces = in_slices(clusters.withColumnRenamed("node", "doc_id"), "component", CLUSTER_SLICE).select("doc_id", "group")
-    texts = pieces.join(docs.select("doc_id", "text"), "doc_id")
+    # clustered ids grow with the corpus, so they are never broadcast
+    texts = pieces.hint("merge").join(docs.select("doc_id", "text"), "doc_id")
     links = texts.repartition("group").sortWithinPartitions("group").mapInArrow(_confirmed(words, percent), "a long, b long")
     groups = connected_components(links).withColumnRenamed("node", "first")
 
