@@ -36,7 +36,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group."""
-    kept = near_duplicate_groups(docs).where("kept").select("doc_id")
+    kept = near_duplicate_groups(docs).where("kept").select("doc_id").hint("merge")  # grows with the corpus: no broadcast
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
