@@ -86,16 +86,16 @@ def fit(features: np.ndarray, counts: np.ndarray, grades: np.ndarray, grades_n:
     """
     if not len(grades):
         return OrdinalModel(np.empty(0, np.int64), np.empty(0), np.full(grades_n - 1, -5.0))
-    kinds, column, seen = np.unique(features, return_inverse=True, return_counts=True)
-    use = seen >= LEAST_ROWS
-    place = np.cumsum(use) - 1
-    owner = np.repeat(np.arange(len(grades)), counts)[use[column]]
-    column = place[column][use[column]]
+    use = np.bincount(features, minlength=BUCKETS) >= LEAST_ROWS
+    kinds, told = np.flatnonzero(use), use[features]
+    owner = np.repeat(np.arange(len(grades)), counts)[told]
+    column = np.searchsorted(kinds, features[told])
+    del told
     reached = grades[:, None] >= np.arange(1, grades_n)[None]
     share = np.clip(reached.mean(0), 0.5 / len(grades), 1 - 0.5 / len(grades))
     thresholds = -np.log(share / (1 - share))
-    scale = 1 / np.sqrt(np.maximum(np.bincount(column, minlength=use.sum()) / len(grades), 1e-4))  # rare words move as fast as common ones
-    weights = np.zeros(int(use.sum()))
+    scale = 1 / np.sqrt(np.maximum(np.bincount(column, minlength=len(kinds)) / len(grades), 1e-4))  # rare words move as fast as common ones
+    weights = np.zeros(len(kinds))
     ahead, t = weights.copy(), 1.0
     rate = 4.0 / max(4.0, len(column) / len(grades))
     for _ in range(steps):
@@ -117,7 +117,7 @@ def fit(features: np.ndarray, counts: np.ndarray, grades: np.ndarray, grades_n:
             thresholds[j] += pull
         thresholds = np.maximum.accumulate(thresholds)
     kept = weights != 0
-    return OrdinalModel(kinds[use][kept].astype(np.int64), (weights * scale)[kept], thresholds)
+    return OrdinalModel(kinds[kept], (weights * scale)[kept], thresholds)
 
 
 def fit_on_labels(docs: DataFrame, rated: DataFrame, rows: int = FIT_ROWS) -> OrdinalModel:
