@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.samples import hash_sample
 from tessera.session import stored
 
 SAMPLE = 2048
@@ -111,7 +112,7 @@ def _pivots(vectors: DataFrame, prepare: Callable[[np.ndarray], np.ndarray]) ->
     The first k pivots therefore cover the sample by a radius that falls with
     k: they are the upper levels above all blocks' trees.
     """
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").select("vec_id", "embedding").limit(SAMPLE).toArrow().combine_chunks()
+    sample = hash_sample(vectors.select("vec_id", "embedding"), "vec_id", SAMPLE).toArrow().combine_chunks().sort_by("vec_id")
     if not sample.num_rows:
         return np.empty((0, 0)), np.empty(0, np.int64)
     points = prepare(to_matrix(sample.column("embedding").combine_chunks()))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.samples import hash_sample
 from tessera.session import table_path
 
 FIT_PAGES = 200
@@ -344,9 +345,9 @@ def _renamed(page: Nodes, k: int) -> Nodes:
 
 
 def fit(pages: DataFrame, rows: int = FIT_PAGES) -> BoostedTrees | None:
-    """Fit on at most ``rows`` pages that name their article; None if there is no such page."""
-    named = pages.where(F.col("html").rlike("(?i)<article") & (F.length("html") < 100_000))
-    sample = [r.html for r in named.orderBy(F.xxhash64("html"), "html").select("html").limit(rows).collect()]
+    """Fit on those of a sample of ``rows`` pages that name their article; None if there is no such page."""
+    named = F.col("html").rlike("(?i)<article") & (F.length("html") < 100_000)
+    sample = sorted(r.html for r in hash_sample(pages.select("page_id", "html"), "page_id", rows).where(named).collect())
     trees, truth = [], []
     for k, page in enumerate(sample):
         for text in variants(page, k):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.byte_bpe import text_groups
+from tessera.llm.samples import hash_sample
 from tessera.llm.words import Words, mix
 from tessera.session import table_path
 
@@ -127,7 +128,8 @@ def fit_on_labels(docs: DataFrame, rated: DataFrame, rows: int = FIT_ROWS) -> Or
     bound keeps the fit on one machine; 12,000 documents show each telling
     word hundreds of times.
     """
-    sample = rated.where("doc_id is not null and grade is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "grade").select("doc_id", "grade").limit(rows)
+    sample = rated.where("doc_id is not null and grade is not null").select("doc_id", "grade")
+    sample = hash_sample(sample, "doc_id", rows)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
