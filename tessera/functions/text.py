@@ -37,4 +37,4 @@ def sentence_tokens(c: Column) -> Column:
 
 def normalize_tag(c: Column) -> Column:
     """Trim white space, drop one leading '#', lower-case."""
-    return F.lower(F.regexp_replace(F.trim(c), r"^#", ""))
+    return F.lower(F.regexp_replace(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""), r"^#", ""))

@@ -63,7 +63,7 @@ def curve_metrics(scored: DataFrame, keys: list[str]) -> DataFrame:
         F.avg(F.col("cum_pos")).alias("_tpr"),
     ).select(
         *keys,
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_auc") / (F.col("n_pos") * F.col("n_neg"))).alias("roc_auc"),
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_auc") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("roc_auc"),
         F.when(F.col("n_pos") > 0, F.col("_ap") / F.col("n_pos")).alias("average_precision"),
         F.when(F.col("n_pos") > 0, F.col("_tpr") / F.col("n_pos")).alias("mean_tpr"),
         F.col("n_pos").cast("long").alias("n_pos"),
@@ -106,14 +106,15 @@ def classification_report(scored: DataFrame, keys: list[str], threshold: float =
 def best_threshold(scored: DataFrame, keys: list[str]) -> DataFrame:
     """The cut p >= t maximising TPR - FPR, compared exactly; ties take the higher cut."""
     c = score_counts(scored, keys).where((F.col("tot_pos") > 0) & (F.col("tot_neg") > 0))
-    jnum = F.col("cum_pos") * F.col("tot_neg") - F.col("cum_neg") * F.col("tot_pos")
+    whole = lambda name: F.col(name).cast("decimal(19,0)")  # products of two counts outgrow a long
+    jnum = whole("cum_pos") * whole("tot_neg") - whole("cum_neg") * whole("tot_pos")
     best = c.groupBy(*keys).agg(F.max(F.struct(jnum.alias("j"), F.col("p"), "cum_pos", "cum_neg", "tot_pos", "tot_neg")).alias("b"))
     return best.select(
         *keys,
         F.col("b.p").alias("threshold"),
         (F.col("b.cum_pos") / F.col("b.tot_pos")).alias("tpr"),
         (F.col("b.cum_neg") / F.col("b.tot_neg")).alias("fpr"),
-        (F.col("b.j") / (F.col("b.tot_pos") * F.col("b.tot_neg"))).alias("j"),
+        (F.col("b.j").cast("double") / (F.col("b.tot_pos").cast("double") * F.col("b.tot_neg"))).alias("j"),
     )
 
 

@@ -158,12 +158,12 @@ def hashed_entries(df: DataFrame, numeric: list[str], categorical: list[str], n_
     rows = df.dropDuplicates([key])
     items = [F.struct(F.lit(c).alias("h"), F.col(c).alias("value")) for c in numeric]
     items += [
-        F.struct(F.concat(F.lit(c + "="), F.col(c)).alias("h"), F.lit(1.0).alias("value"))
+        F.struct(F.when(F.col(c) != "", F.concat(F.lit(c + "="), F.col(c))).alias("h"), F.lit(1.0).alias("value"))
         for c in categorical
     ]
     long = rows.select(key, "label", F.inline(F.array(*items))).where(
         F.col("h").isNotNull() & F.col("value").isNotNull() & ~F.isnan("value") & (F.col("value") != 0.0)
-    ).where(~F.col("h").endswith("="))
+    )
     idx = F.pmod(F.xxhash64("h"), F.lit(n_features)).cast("long")
     return long.groupBy(key, "label", idx.alias("idx")).agg(F.sum("value").alias("value"))
 

@@ -26,7 +26,7 @@ def unit_interval_bucket(col: Column, n: int = 4096) -> Column:
 
 def real_line_bucket(col: Column, per_unit: int = 32) -> Column:
     """Monotone bucket for any double: ranges equal in asinh scale, bounded count."""
-    return F.floor(F.asinh(col) * per_unit).cast("int")
+    return F.floor(F.signum(col) * F.asinh(F.abs(col)) * per_unit).cast("int")
 
 
 def running_totals(df: DataFrame, keys: list[str], order: Column | str, bucket: Column,

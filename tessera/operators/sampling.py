@@ -40,7 +40,10 @@ def split_by_key(df: DataFrame, key: str, weights: dict[str, float], seed: int)
 
 
 def downsample_majority(df: DataFrame, key: str, label: str, seed: int) -> DataFrame:
-    """Keep every positive key; keep each negative key with probability n1 / n0, weighted 1 / f."""
+    """Keep every positive key; keep each negative key with probability n1 / n0, weighted 1 / f.
+
+    Without positives f is 0 and nothing is kept.
+    """
     ids = df.select(key, label).dropDuplicates([key])
     counts = ids.agg(
         F.count(F.when(F.col(label) == 1, 1)).alias("n1"),
@@ -50,5 +53,5 @@ def downsample_majority(df: DataFrame, key: str, label: str, seed: int) -> DataF
     f = min(1.0, row["n1"] / row["n0"]) if row["n0"] else 1.0
     keep = (F.col(label) == 1) | ((F.col(label) == 0) & (key_uniform(F.col(key), seed) < F.lit(f)))
     return ids.where(keep).select(
-        key, label, F.when(F.col(label) == 1, 1.0).otherwise(1.0 / f).alias("weight")
+        key, label, F.when(F.col(label) == 1, 1.0).otherwise(1.0 / f if f else None).cast("double").alias("weight")
     )

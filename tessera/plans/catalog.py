@@ -13,18 +13,22 @@ SOURCE_TABLES = [
 ]
 
 
+DATABASE = "tessera"  # a database of its own: no table of a user is ever replaced
+
+
 def register_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
     """Create (or re-create) a catalog table over each Parquet file so plain SQL can query it."""
     names = names or SOURCE_TABLES
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
     for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{table_path(root, name)}'")
+        spark.sql(f"DROP TABLE IF EXISTS {DATABASE}.{name}")
+        spark.sql(f"CREATE TABLE {DATABASE}.{name} USING parquet LOCATION '{table_path(root, name)}'")
     return names
 
 
 def drop_tables(spark: SparkSession, names: list[str]) -> None:
     for name in names:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"DROP TABLE IF EXISTS {DATABASE}.{name}")
 
 
 def describe_tables(spark: SparkSession, names: list[str]) -> DataFrame:
@@ -36,7 +40,7 @@ def describe_tables(spark: SparkSession, names: list[str]) -> DataFrame:
     cols = []
     counts = None
     for name in names:
-        table = spark.table(name)
+        table = spark.table(f"{DATABASE}.{name}")
         cols += [(name, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(table.schema.fields)]
         c = table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("long").alias("n_rows"))
         counts = c if counts is None else counts.unionByName(c)

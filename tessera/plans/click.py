@@ -8,6 +8,7 @@ be transformed the same way.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import numpy as np
@@ -25,6 +26,7 @@ from tessera.operators import profile as pr
 from tessera.operators import regression as rg
 from tessera.operators import sampling as sa
 from tessera.session import job_dir
+from tessera.sources.sinks import path_exists
 from tessera.sources.tables import CATEGORICAL_CLICK as CAT
 from tessera.sources.tables import NUMERIC_CLICK as NUM
 from tessera.sources.tables import read_table
@@ -82,7 +84,7 @@ def feature_cardinality(spark: SparkSession, root: str) -> DataFrame:
 
 def data_preparation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Mean-fill numerics, UNSPECIFIED for missing categories; write TSV rows and the means."""
-    out_dir = out_dir or f"{job_dir(spark, 'click')}/prepared"
+    out_dir = out_dir or f"{job_dir(spark, 'click', fresh=True)}/prepared"
     df = clicks(spark, root)
     means = fe.column_means(df, NUM)
     spark.createDataFrame([(c, means[c]) for c in NUM], "column_name string, mean double").coalesce(1).write.mode(
@@ -129,7 +131,7 @@ def standardize(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Scale one-hot entries by each component's deviation (no centring) and store them."""
-    out_dir = out_dir or f"{job_dir(spark, 'click')}/vectors"
+    out_dir = out_dir or f"{job_dir(spark, 'click', fresh=True)}/vectors"
     df = clicks(spark, root)
     dictionary = fe.category_dictionary(df, CAT, len(NUM))
     dictionary.write.mode("overwrite").parquet(f"{out_dir}/dictionary")
@@ -302,6 +304,11 @@ def _encode_input(df: DataFrame, means: dict) -> DataFrame:
     return filled.withColumn("label", F.col("label").cast("double"))
 
 
+def model_address(spark: SparkSession, root: str) -> str:
+    """Where the click model of a folder of tables is kept; the same in every application."""
+    return f"{job_dir(spark, 'click')}/model-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 TRAIN_SCHEMA = T.StructType(
     [
         T.StructField("split", T.StringType()),
@@ -317,7 +324,7 @@ TRAIN_SCHEMA = T.StructType(
 def model_training(spark: SparkSession, root: str, reg: float = 0.05, threshold: float = 0.6,
                    seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Split, fit the whole click pipeline on training rows only, report both splits."""
-    out_dir = out_dir or f"{job_dir(spark, 'click')}/model"
+    out_dir = out_dir or model_address(spark, root)
     df = clicks(spark, root)
     labelled = sa.split_by_key(df, KEY, {"train": 0.75, "test": 0.25}, seed)
     train = labelled.where(F.col("split") == "train")
@@ -356,10 +363,10 @@ def _score(model: PipelineModel, df: DataFrame, threshold: float) -> DataFrame:
 def batch_scoring(spark: SparkSession, root: str, threshold: float = 0.6, model_dir: str | None = None,
                   out_dir: str | None = None) -> DataFrame:
     """Score every click row with the saved pipeline; the model is trained first only if none is saved."""
-    model_dir = model_dir or f"{job_dir(spark, 'click')}/model"
-    out_dir = out_dir or f"{job_dir(spark, 'click')}/scored"
+    model_dir = model_dir or model_address(spark, root)
+    out_dir = out_dir or f"{job_dir(spark, 'click', fresh=True)}/scored"
     path = f"{model_dir}/pipeline"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         model_training(spark, root, out_dir=model_dir)
     model = PipelineModel.load(path)
     means = {r["column_name"]: r["mean"] for r in spark.read.parquet(f"{model_dir}/means").collect()}  # 13 rows
@@ -369,13 +376,6 @@ def batch_scoring(spark: SparkSession, root: str, threshold: float = 0.6, model_
     return spark.read.parquet(out_dir)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 # Reference SQL (DuckDB dialect) for click-through per categ_6 value, used in tests.
 RESPONSE_RATE_SQL = """
 SELECT categ_6,

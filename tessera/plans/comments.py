@@ -184,7 +184,7 @@ def _model_job(spark: SparkSession, root: str, family: str, kind: str = "multino
         src = data.binary if (family == "naive_bayes" and kind == "bernoulli") else data.weights
         est = _estimator(family, data.width, data.n_train, kind=kind, alpha=alpha)
         preds = _predictions([_fit_score(src, label, est, splits) for label in LABELS])
-        out = f"{job_dir(spark, 'comments')}/{family}_{kind}_predictions"
+        out = f"{job_dir(spark, 'comments', fresh=True)}/{family}_{kind}_predictions"
         preds.write.mode("overwrite").parquet(out)
         return spark.read.parquet(out)
     finally:

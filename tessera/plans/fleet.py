@@ -33,7 +33,7 @@ def metric_merge(spark: SparkSession, root: str, as_of: str = AS_OF, keep: str =
     The output is bounded by the retention window, not by the log history,
     so it is written as a single file; each run replaces the previous one.
     """
-    out_path = out_path or f"{job_dir(spark, 'fleet')}/merged"
+    out_path = out_path or f"{job_dir(spark, 'fleet', fresh=True)}/merged"
     merged = te.retain(te.samples(read_table(spark, root, "metric_files")), _as_of(as_of), keep)
     sinks.write_delimited(merged, out_path, single_file=True)
     return merged

@@ -45,7 +45,7 @@ def sentiment_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def current_concepts(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Latest tag list per concept, written as the keyed concepts table."""
-    out_path = out_path or f"{job_dir(spark, 'posts')}/concepts"
+    out_path = out_path or f"{job_dir(spark, 'posts', fresh=True)}/concepts"
     po.current_concepts(read_table(spark, root, "concept_tags")).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
