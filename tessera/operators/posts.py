@@ -157,3 +157,20 @@ def window_totals(matched: DataFrame, time_col: str, width: str = "60 seconds")
     return matched.where(F.col(time_col).isNotNull()).groupBy(F.window(time_col, width).alias("w"), "concept").agg(
         F.sum("sentiment").cast("long").alias("sentiment"), F.count(F.lit(1)).cast("long").alias("n_posts")
     ).select("concept", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sentiment", "n_posts")
+
+
+def tag_candidates(posts: DataFrame, concepts: DataFrame) -> DataFrame:
+    """Hashtags used beside a concept's tags but missing from its list.
+
+    ``posts`` has id (unique) and hashtags, ``concepts`` the current tags as
+    :func:`current_concepts` gives them.  ``share`` is the part of a hashtag's
+    posts that match the concept; near 1, it likely belongs there.
+    """
+    tags = posts.select("id", F.explode(F.array_distinct(F.transform("hashtags", normalize_tag))).alias("hashtag")).where("hashtag <> ''")
+    own = concepts.select("concept", F.col("tag").alias("hashtag")).distinct()
+    matched = tags.join(own, "hashtag").select("id", "concept").distinct()
+    beside = matched.join(tags, "id").join(own, ["concept", "hashtag"], "left_anti")
+    every = tags.groupBy("hashtag").agg(F.count("*").alias("n_tag_posts"))
+    return beside.groupBy("concept", "hashtag").agg(F.count("*").alias("n_posts")).join(every, "hashtag").select(
+        "concept", "hashtag", "n_posts", "n_tag_posts", (F.col("n_posts") / F.col("n_tag_posts")).alias("share")
+    )

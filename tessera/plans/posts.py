@@ -58,6 +58,11 @@ def assign_concepts(spark: SparkSession, root: str) -> DataFrame:
     return po.assign_concepts(kept_posts(spark, root), _tag_map(spark, root)).select("id", "concept", "created_at")
 
 
+def tag_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtags that may be missing from the concepts' hand-made lists."""
+    return po.tag_candidates(kept_posts(spark, root), po.current_concepts(read_table(spark, root, "concept_tags")))
+
+
 def track_terms(spark: SparkSession, root: str) -> DataFrame:
     tags = [r["tag"] for r in po.bounded_rows(po.current_concepts(read_table(spark, root, "concept_tags")).select("tag").distinct())]
     posts = flat_posts(spark, root)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import normalize_tag
 from tessera.operators import evaluation, experiments, features, ordering, sampling, telemetry
+from tessera.operators import posts as post_operators
 from tessera.sources.tables import POST_STREAM
 from tessera.streaming import posts
 
@@ -63,3 +64,24 @@ def test_late_files_and_late_copies_count_once(spark, tmp_path):
     for r in posts.read_word_counts(spark, out).collect():
         found[r.word] = found.get(r.word, 0) + r.n
     assert found == {"a": 3, "b": 1, "c": 1}
+
+
+def test_tag_candidates_count_posts_of_the_concept(spark):
+    rows = [(1, ["Sun", "#beach ", "BEACH"]), (2, ["sun", "sea"]), (3, ["sea"]), (4, ["#", " rain", None])]
+    concepts = spark.createDataFrame([("summer", "sun"), ("weather", "sun"), ("weather", "rain"), ("weather", "sea")], "concept string, tag string")
+    found = post_operators.tag_candidates(spark.createDataFrame(rows, "id long, hashtags array<string>"), concepts).collect()
+    assert sorted(map(tuple, found)) == [("summer", "beach", 1, 1, 1.0), ("summer", "sea", 1, 2, 0.5), ("weather", "beach", 1, 1, 1.0)]
+
+
+def test_balance_check_has_a_row_for_every_covariate(spark):
+    rows = spark.createDataFrame([(1, 1.0, None), (1, 3.0, None), (0, 1.0, 2.0), (0, 1.0, 4.0), (0, float("nan"), 1.0)], "treat int, a double, b double")
+    found = {r.covariate: tuple(r)[1:] for r in experiments.balance_check(rows, ["a", "b"]).collect()}
+    assert found == {"a": (2, 2, 2.0, 1.0, 1.0), "b": (0, 3, None, 7 / 3, None)}
+
+
+def test_welch_test_stands_when_one_arm_is_constant(spark):
+    rows = [(1, 1, 1), (1, 0, 1), (0, 0, 1), (0, 0, 1)]
+    found = {(r.population, r.test): r for r in experiments.t_tests(spark.createDataFrame(rows, "treat int, v int, complier int"), "v").collect()}
+    assert abs(found["all", "welch"].statistic - 1) < 1e-12 and found["all", "welch"].df == 1
+    constant = experiments.t_tests(spark.createDataFrame([(1, 0, 1), (0, 0, 1)], "treat int, v int, complier int"), "v").collect()
+    assert all(r.statistic is None and r.df is None for r in constant)
