@@ -35,9 +35,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group, and those without id."""
     kept = near_duplicate_groups(docs).where("kept").select("doc_id").hint("merge")  # grows with the corpus: no broadcast
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def cut_shared_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

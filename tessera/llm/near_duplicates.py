@@ -209,12 +209,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     ``docs`` has doc_id (unique, long) and text.  Returns per document
     doc_id, n_shingles, component_id (smallest doc_id reachable over links)
     and ``kept`` (it is the smallest itself).  A null, empty or blank text has
-    no shingles and links with nothing.
+    no shingles and links with nothing.  Neither does a document without
+    doc_id; it has no component_id and is kept.
 
     A link is found with a chance of at least 1 - 1e-6 and always exact.
     """
     known = stored(sketches(docs, words, percent), "near-duplicates")
-    some = known.where("n_shingles > 0")
+    some = known.where("n_shingles > 0 and doc_id is not null")
     copies = some.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
     distinct = some.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
@@ -230,9 +231,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     groups = connected_components(links).withColumnRenamed("node", "first")
 
     named = copies.join(groups, "first", "left").select("set_a", "set_b", F.coalesce("component", "first").alias("component"))
-    component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
+    component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id"))
     out = known.select("doc_id", "n_shingles", "set_a", "set_b").join(named, ["set_a", "set_b"], "left")
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

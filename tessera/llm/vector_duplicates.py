@@ -96,10 +96,10 @@ def link_groups(vectors: DataFrame, cosine: float = COSINE, size: int = BLOCK) -
     ``vectors`` has vec_id (unique), embedding and label.  Vectors link when
     their labels are equal and their cosine is at least ``cosine``.  A vector
     that is null, empty or zero or holds null or non-finite components, and
-    one without label, links with nothing.  Returns vec_id, n_links,
+    one without label or vec_id, links with nothing.  Returns vec_id, n_links,
     component_id (smallest vec_id reachable) and ``kept`` (it is the smallest).
     """
-    valid = vectors.where(usable("embedding") & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull())
+    valid = vectors.where(usable("embedding") & F.exists("embedding", lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull())
     blocks = tree_blocks(valid.select(F.col("label").alias("part"), "vec_id", "embedding"), unit, size, "vector-duplicates")
     a = blocks.select("part", F.col("block").alias("a"), F.col("center").alias("ca"), F.col("radius").alias("ra"))
     b = blocks.select("part", F.col("block").alias("b"), F.col("center").alias("cb"), F.col("radius").alias("rb"))
@@ -115,7 +115,7 @@ def link_groups(vectors: DataFrame, cosine: float = COSINE, size: int = BLOCK) -
     links = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     out = vectors.select("vec_id").join(links, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
     group = F.coalesce("component", "vec_id")
-    return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), group.alias("component_id"), (group == F.col("vec_id")).alias("kept"))
+    return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), group.alias("component_id"), F.coalesce(group == F.col("vec_id"), F.lit(True)).alias("kept"))
 
 
 def embedding_groups(spark: SparkSession, root: str) -> DataFrame:

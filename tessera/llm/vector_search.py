@@ -83,11 +83,11 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     ``vectors`` has vec_id (unique) and embedding; ``is_query`` marks queries.
     Components are scaled to whole numbers first (see :func:`scaled`); ties go
     to the smaller vec_id.  Vectors that are null or empty or hold null or
-    non-finite components take no part; a shorter vector counts as filled with
+    non-finite components, or have no vec_id, take no part; a shorter vector counts as filled with
     zeros.  Returns query_id, rank (from 1), vec_id and score; fewer than
     ``k`` rows where there are fewer other vectors.
     """
-    valid = vectors.where(usable("embedding"))
+    valid = vectors.where(usable("embedding") & F.col("vec_id").isNotNull())
     data = tree_blocks(valid.select(F.lit(0).alias("part"), "vec_id", "embedding"), scaled, DATA_BLOCK, "vector-search")
     queries = tree_blocks(valid.where(is_query).select(F.lit(0).alias("part"), "vec_id", "embedding"), scaled, QUERY_BLOCK, "vector-search")
     start = data.orderBy(F.desc("n"), "block").select("tree").limit(1).collect()

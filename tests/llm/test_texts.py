@@ -134,6 +134,15 @@ def test_quality_tells_held_out_documents_apart(spark, sf001):
     assert len(scored) == len(rows) + 2
 
 
+def test_documents_without_id_stay(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(None, text), (3, text), (None, None), (5, text)], "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in groups) == [(0, 0, True), (0, 0, True), (3, 3, True), (5, 3, False)]
+    cut = repeated_passages.remove_repeats(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in cut) == [(0, 0), (0, 60), (3, 0), (5, 60)]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates.near_duplicate_groups(none).count() == 0
