@@ -26,6 +26,7 @@ from tessera.operators import profile as pr
 from tessera.operators import regression as rg
 from tessera.operators import sampling as sa
 from tessera.session import job_dir
+from tessera.sources.delimited import write_escaped_lines
 from tessera.sources.sinks import path_exists
 from tessera.sources.tables import CATEGORICAL_CLICK as CAT
 from tessera.sources.tables import NUMERIC_CLICK as NUM
@@ -91,7 +92,7 @@ def data_preparation(spark: SparkSession, root: str, out_dir: str | None = None)
         "overwrite"
     ).parquet(f"{out_dir}/means")
     filled = fe.impute(df, means, CAT)
-    filled.write.mode("overwrite").option("sep", "\t").option("header", "false").csv(f"{out_dir}/rows")
+    write_escaped_lines(filled, f"{out_dir}/rows")
     return filled
 
 
