@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +17,24 @@ def ascii_only(c: Column) -> Column:
     return F.regexp_replace(c, r"[^\x00-\x7F]", "")
 
 
+def without_accents(c: Column, how: str) -> Column:
+    """Decompose text (NFKD), then drop combining marks ('unicode') or all that is not ASCII ('ascii').
+
+    Spark has no normal forms, so this is a vectorized Python function.
+    """
+    if how not in ("unicode", "ascii"):
+        raise ValueError(f"unknown way to strip accents: {how}")
+
+    @F.pandas_udf("string")
+    def strip(texts: pd.Series) -> pd.Series:
+        plain = texts.str.normalize("NFKD")
+        if how == "ascii":
+            return plain.str.replace(r"[^\x00-\x7F]", "", regex=True)
+        return plain.map(lambda t: "".join(ch for ch in t if not unicodedata.combining(ch)), na_action="ignore")
+
+    return strip(c)
+
+
 def word_tokens(c: Column, lowercase: bool = True) -> Column:
     """Tokens as a vectoriser's default pattern finds them, repeats kept, in order."""
     text = F.lower(c) if lowercase else c

@@ -78,6 +78,27 @@ def split(spark: SparkSession, root: str, test_share: float = 0.3, seed: int = 4
     return sa.split_by_key(comments(spark, root).select(KEY), KEY, {"train": 1 - test_share, "test": test_share}, seed)
 
 
+def text_preparation(spark: SparkSession, root: str, strip_accents: str | None = None, min_df: int = 5,
+                     max_features: int = 30000, out_dir: str | None = None) -> DataFrame:
+    """TF-IDF features of base forms without stop words, for train and test comments.
+
+    The split depends on the MD5 of a comment's id alone, so other tools can
+    repeat it.  Vocabulary and document frequencies come from training
+    comments and are saved beside the features, in ``out_dir``.
+    """
+    out_dir = out_dir or f"{job_dir(spark, 'comments', fresh=True)}/prepared"
+    split_of = F.when(F.md5(F.col(KEY).cast("binary")) < "4cd", "test").otherwise("train")  # about 30 % test
+    df = comments(spark, root)
+    counts = tx.base_forms(tx.term_counts(tx.tokenize(df, strip_accents=strip_accents)), read_table(spark, root, "word_forms"))
+    counts.withColumn("split", split_of).write.parquet(f"{out_dir}/counts")
+    counts = spark.read.parquet(f"{out_dir}/counts")
+    tx.frequent_terms(counts.where("split = 'train'"), min_df, max_features).write.parquet(f"{out_dir}/vocabulary")
+    n_train = df.where(split_of == "train").count()
+    features = tx.weigh_terms(counts, spark.read.parquet(f"{out_dir}/vocabulary"), n_train)
+    features.select(KEY, "term", "weight", "split").write.partitionBy("split").parquet(f"{out_dir}/features")
+    return spark.read.parquet(f"{out_dir}/features").select(KEY, "split", "term", "weight")
+
+
 LSA_SCHEMA = T.StructType(
     [
         T.StructField("component", T.IntegerType()),

@@ -49,6 +49,14 @@ WORD_LISTS = T.StructType(
     ]
 )
 
+WORD_FORMS = T.StructType(
+    [
+        T.StructField("form", T.StringType()),
+        T.StructField("lemma", T.StringType()),
+        T.StructField("stop_word", T.BooleanType()),
+    ]
+)
+
 COMMENTS = T.StructType(
     [T.StructField("comment_id", T.StringType()), T.StructField("comment_text", T.StringType())]
     + [T.StructField(c, T.IntegerType()) for c in LABELS]
@@ -108,6 +116,7 @@ SCHEMAS = {
     "concept_tags": CONCEPT_TAGS,
     "sentiment_lexicon": SENTIMENT_LEXICON,
     "word_lists": WORD_LISTS,
+    "word_forms": WORD_FORMS,
     "comments": COMMENTS,
     "comment_scores": COMMENT_SCORES,
     "campaign_sends": CAMPAIGN_SENDS,
