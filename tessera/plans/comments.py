@@ -8,6 +8,8 @@ predictions are written in long form (comment, model, target, score).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
@@ -24,8 +26,9 @@ from pyspark.sql import types as T
 from tessera.operators import evaluation as ev
 from tessera.operators import profile as pr
 from tessera.operators import sampling as sa
+from tessera.operators import sparse_models as sp
 from tessera.operators import text as tx
-from tessera.session import job_dir
+from tessera.session import job_dir, stored
 from tessera.sources.tables import LABELS, read_table
 
 KEY = "comment_id"
@@ -226,6 +229,66 @@ def mlp(spark: SparkSession, root: str) -> DataFrame:
     return _model_job(spark, root, "mlp").where(F.col("split") == "test").select(KEY, "target", "score", "prediction")
 
 
+def nearest_neighbours(spark: SparkSession, root: str, k: int = 5, max_train: int = 50_000, seed: int = 42) -> DataFrame:
+    """Vote of the k most similar training comments per label, for every test comment.
+
+    The search is exact over the labelled comments that the model holds: all
+    of them up to ``max_train``, beyond that the ones with the smallest hash.
+    So the work grows with the test comments, not with their square.
+    """
+    df = sa.split_by_key(comments(spark, root), KEY, {"train": 0.7, "test": 0.3}, seed)
+    train = df.where("split = 'train'").orderBy(sa.key_uniform(F.col(KEY), seed + 1), KEY).limit(max_train)
+    train = stored(train, "comments")
+    counts = tx.term_counts(tx.tokenize(train))
+    vocab = stored(tx.frequent_terms(counts), "comments")
+    n_train = train.count()
+
+    def rows(part: DataFrame) -> DataFrame:
+        weighted = tx.weigh_terms(tx.term_counts(tx.tokenize(part)), vocab, n_train)
+        none = F.array()  # comments without known terms
+        return part.select(KEY, *LABELS).join(sp.sparse_rows(weighted, KEY), KEY, "left").withColumns(
+            {"terms": F.coalesce("terms", none.cast("array<int>")), "weights": F.coalesce("weights", none.cast("array<double>"))}
+        )
+
+    scores = sp.neighbour_scores(rows(df.where("split = 'test'")), rows(train), KEY, LABELS, k)
+    return stored(scores.withColumn("prediction", F.when(F.col("score") > 0.5, 1).otherwise(0)), "comments")
+
+
+BAYES_SETTINGS = [(kind, alpha) for kind in ("multinomial", "bernoulli") for alpha in (0.1, 0.5, 1.0, 2.0, 10.0)]
+
+
+def bayes_grid_search(spark: SparkSession, root: str, max_features: tuple[int, ...] = (1000, 4000), folds: int = 3,
+                      seed: int = 42) -> DataFrame:
+    """Best vectorizer and naive Bayes settings per label, by precision, recall and ROC AUC.
+
+    Tries vocabularies of several sizes, with and without stop words, two
+    kinds of naive Bayes and several smoothings, by cross-validation on
+    training comments.  One row per label and metric: the winning settings
+    and their score.  Equal scores go to the smaller vocabulary, then to the
+    one without stop words, the kind first by name and the smaller smoothing.
+    """
+    df = sa.split_by_key(comments(spark, root), KEY, {"train": 0.7, "test": 0.3}, seed).where("split = 'train'")
+    fold = F.floor(sa.key_uniform(F.col(KEY), seed + 1) * folds).cast("int")
+    train = stored(df.withColumn("fold", fold), "comments")
+    n_train = train.count()
+    every = stored(tx.term_counts(tx.tokenize(train)), "comments")
+    stops = read_table(spark, root, "word_forms").where("stop_word").select(F.col("form").alias("term"))
+    results = []
+    for stop_words, counts in ((True, every), (False, every.join(stops, "term", "left_anti"))):
+        for size in max_features:
+            vocab = stored(tx.frequent_terms(counts, max_features=size), "comments")
+            rows = train.select(KEY, "fold", *LABELS).join(sp.sparse_rows(tx.weigh_terms(counts, vocab, n_train), KEY), KEY)
+            scored = sp.cross_validated_bayes(stored(rows, "comments"), KEY, LABELS, vocab.count(), folds, BAYES_SETTINGS)
+            results.append(scored.withColumns({"max_features": F.lit(size), "stop_words": F.lit(stop_words)}))
+    scored = stored(reduce(DataFrame.unionByName, results), "comments")
+    setting = ["max_features", "stop_words", "kind", "alpha"]
+    auc = ev.curve_metrics(scored, ["target", *setting]).select("target", *setting, "roc_auc")
+    report = ev.classification_report(scored, ["target", *setting]).join(auc, ["target", *setting])
+    metrics = report.unpivot(["target", *setting], ["precision", "recall", "roc_auc"], "metric", "score").where("score is not null")
+    best = F.min_by(F.struct(*setting, "score"), F.struct(-F.col("score"), *setting))
+    return metrics.groupBy("target", "metric").agg(best.alias("best")).select("target", "metric", "best.*")
+
+
 def boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     """Boosted trees per label; train and test AUC per label are written to show overfitting."""
     preds = _model_job(spark, root, "gbt", splits=("train", "test"))
