@@ -233,27 +233,27 @@ def gradient_descent_curve(spark: SparkSession, root: str, steps: int = 20, lr:
         z = F.when(F.col(c).isNull() | F.isnan(c), 0.0)
         z = z.otherwise((F.col(c) - F.lit(m)) / F.lit(s)) if s else F.lit(0.0)
         zs.append(z.alias(c))
-    data = df.select(is_test.alias("test"), F.col("label").cast("double").alias("y"), *zs).persist()
+    data = df.select(F.col("label").cast("double").alias("y"), is_test.cast("double").alias("test"), *zs).persist()
+
+    def at(w: np.ndarray):
+        def step(y: np.ndarray, x: np.ndarray) -> np.ndarray:
+            test, z = x[:, 1], np.delete(x, 1, axis=1)
+            p = 1 / (1 + np.exp(-np.clip(z @ w, -700, 700)))
+            loss = np.where(y == 1, -np.log(p + eps), -np.log(1 - p + eps))
+            rest = 1 - test
+            return np.concatenate([[rest.sum(), test.sum(), rest @ loss, test @ loss], z.T @ (rest * (p - y))])
+
+        return step
+
     try:
-        w = np.zeros(len(NUM) + 1)
-        w[0] = stats["ybar"]
+        w = np.append(stats["ybar"] or 0.0, np.zeros(len(NUM)))
         rows = []
         for step in range(steps + 1):
-            lin = F.lit(float(w[0]))
-            for i, c in enumerate(NUM):
-                lin = lin + F.lit(float(w[i + 1])) * F.col(c)
-            p = F.lit(1.0) / (F.lit(1.0) + F.exp(-lin))
-            loss = F.when(F.col("y") == 1, -F.log(p + eps)).otherwise(-F.log(F.lit(1.0) - p + eps))
-            tr = ~F.col("test")
-            r = data.agg(
-                F.avg(F.when(tr, loss)).alias("ltr"),
-                F.avg(F.when(F.col("test"), loss)).alias("lte"),
-                F.avg(F.when(tr, p - F.col("y"))).alias("g0"),
-                *[F.avg(F.when(tr, (p - F.col("y")) * F.col(c))).alias(f"g{i + 1}") for i, c in enumerate(NUM)],
-            ).first()
-            rows.append((step, r["ltr"], r["lte"]))
-            grad = np.array([r[f"g{i}"] or 0.0 for i in range(len(NUM) + 1)])
-            w = w - lr * grad
+            total = rg.row_totals(data, at(w))
+            n_train, n_test, train_loss, test_loss = total[:4].tolist() if len(total) else [0.0] * 4
+            rows.append((step, train_loss / n_train if n_train else None, test_loss / n_test if n_test else None))
+            if n_train:
+                w = w - lr * total[4:] / n_train
         return spark.createDataFrame(rows, CURVE_SCHEMA)
     finally:
         data.unpersist()
