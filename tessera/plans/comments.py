@@ -165,7 +165,8 @@ class TextData:
         self.binary.unpersist()
 
 
-def _fit_score(data: DataFrame, label: str, estimator, splits=("test",)) -> DataFrame:
+def _fit_score(data: DataFrame, label: str, estimator, splits=("test",), save_to: str | None = None) -> DataFrame:
+    """Scores of one label's model; ``save_to`` keeps the model, unless training has one class only."""
     train = data.where(F.col("split") == "train")
     n_pos = train.where(F.col(label) == 1).limit(1).count()
     n_neg = train.where(F.col(label) == 0).limit(1).count()
@@ -174,6 +175,8 @@ def _fit_score(data: DataFrame, label: str, estimator, splits=("test",)) -> Data
         rate = 1.0 if n_pos else 0.0
         return scored.select(KEY, "split", F.lit(label).alias("target"), F.col(label).alias("y"), F.lit(rate).alias("score"))
     model = estimator.copy().setLabelCol(label).fit(train)
+    if save_to:
+        model.save(save_to)
     out = model.transform(scored)
     return out.select(KEY, "split", F.lit(label).alias("target"), F.col(label).alias("y"),
                       vector_to_array("probability")[1].alias("score"))
@@ -293,14 +296,18 @@ def boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     """Boosted trees per label; train and test AUC per label are written to show overfitting."""
     preds = _model_job(spark, root, "gbt", splits=("train", "test"))
     auc = ev.curve_metrics(preds.select("split", "target", "y", F.col("score").alias("p")), ["split", "target"])
-    auc.select("split", "target", "roc_auc").write.mode("overwrite").parquet(f"{job_dir(spark, 'comments')}/gbt_auc")
+    auc.select("split", "target", "roc_auc").write.parquet(f"{job_dir(spark, 'comments', fresh=True)}/gbt_auc")
     return preds.where(F.col("split") == "test").select(KEY, "target", "score", "prediction")
 
 
-def model_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Logistic, Bernoulli and multinomial naive Bayes per label, compared on held-out comments."""
+def model_comparison(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Logistic, Bernoulli and multinomial naive Bayes per label, compared on held-out comments.
+
+    ``out_dir`` keeps the vocabulary, the models as models/<model>/<label>,
+    and the predictions.
+    """
     data = TextData(spark, root)
-    base = job_dir(spark, "comments")
+    base = out_dir or f"{job_dir(spark, 'comments', fresh=True)}/comparison"
     try:
         specs = [
             ("logistic_l2", data.weights, _estimator("logistic", data.width, data.n_train)),
@@ -309,15 +316,14 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
         ]
         parts = []
         for name, src, est in specs:
-            parts += [_fit_score(src, label, est).withColumn("model", F.lit(name)) for label in LABELS]
+            parts += [
+                _fit_score(src, label, est, save_to=f"{base}/models/{name}/{label}").withColumn("model", F.lit(name))
+                for label in LABELS
+            ]
         preds = _predictions(parts)
-        preds.select(KEY, "model", "target", "score").write.mode("overwrite").parquet(f"{base}/comparison_predictions")
-        data.vocab.write.mode("overwrite").parquet(f"{base}/vocabulary")
-        preds = spark.read.parquet(f"{base}/comparison_predictions").join(
-            data.weights.select(KEY, *LABELS), KEY
-        )
-        long = preds.select("model", "target", F.col("score").alias("p"),
-                            F.expr("CASE target " + " ".join(f"WHEN '{l}' THEN {l}" for l in LABELS) + " END").alias("y"))
+        preds.select(KEY, "model", "target", "score", "y").write.parquet(f"{base}/predictions")
+        data.vocab.write.parquet(f"{base}/vocabulary")
+        long = spark.read.parquet(f"{base}/predictions").withColumnRenamed("score", "p")
         cm = ev.curve_metrics(long, ["model", "target"])
         rep = ev.classification_report(long, ["model", "target"], 0.5).select("model", "target", "recall")
         return cm.join(rep, ["model", "target"]).select(

@@ -1,3 +1,4 @@
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from tessera.plans import click, comments
@@ -10,8 +11,10 @@ def test_click_model_beats_base_rate_on_held_out_rows(spark, sf001):
     assert rows["test"]["roc_auc"] >= 0.60
 
 
-def test_logistic_text_model_auc_on_labels_with_positives(spark, sf001):
-    report = comments.model_comparison(spark, sf001)
+def test_logistic_text_model_auc_on_labels_with_positives(spark, sf001, tmp_path):
+    report = comments.model_comparison(spark, sf001, str(tmp_path))
+    saved = LogisticRegressionModel.load(f"{tmp_path}/models/logistic_l2/toxic")
+    assert saved.numFeatures == spark.read.parquet(f"{tmp_path}/vocabulary").count()
     assert report.count() == 18
     split = comments.split(spark, sf001)
     labelled = comments.comments(spark, sf001).join(split, "comment_id")
