@@ -363,12 +363,15 @@ def _score(model: PipelineModel, df: DataFrame, threshold: float) -> DataFrame:
 
 def batch_scoring(spark: SparkSession, root: str, threshold: float = 0.6, model_dir: str | None = None,
                   out_dir: str | None = None) -> DataFrame:
-    """Score every click row with the saved pipeline; the model is trained first only if none is saved."""
+    """Score every click row with the model that :func:`model_training` saved; never trains one.
+
+    ``model_dir`` is the folder the model was saved to, by default the one for ``root``.
+    """
     model_dir = model_dir or model_address(spark, root)
     out_dir = out_dir or f"{job_dir(spark, 'click', fresh=True)}/scored"
     path = f"{model_dir}/pipeline"
     if not path_exists(spark, path):
-        model_training(spark, root, out_dir=model_dir)
+        raise FileNotFoundError(f"no click model at {path}; run model_training first")
     model = PipelineModel.load(path)
     means = {r["column_name"]: r["mean"] for r in spark.read.parquet(f"{model_dir}/means").collect()}  # 13 rows
     scored = _score(model, _encode_input(clicks(spark, root), means), threshold)

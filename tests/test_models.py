@@ -1,11 +1,17 @@
+import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from tessera.plans import click, comments
 
 
-def test_click_model_beats_base_rate_on_held_out_rows(spark, sf001):
-    rows = {r["split"]: r for r in click.model_training(spark, sf001).collect()}
+def test_click_model_beats_base_rate_on_held_out_rows(spark, sf001, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        click.batch_scoring(spark, sf001, model_dir=str(tmp_path))
+    rows = {r["split"]: r for r in click.model_training(spark, sf001, out_dir=str(tmp_path)).collect()}
+    scored = click.batch_scoring(spark, sf001, model_dir=str(tmp_path))
+    assert scored.count() == click.clicks(spark, sf001).count()
+    assert scored.where("probability between 0 and 1 and prediction = int(probability > 0.6)").count() == scored.count()
     assert set(rows) == {"train", "test"}
     assert rows["test"]["log_loss"] < rows["test"]["base_log_loss"]
     assert rows["test"]["roc_auc"] >= 0.60
