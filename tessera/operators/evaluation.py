@@ -2,7 +2,7 @@
 
 All labels and models share one job: every metric is grouped by ``keys``
 (for example model and target).  Curve-based metrics are computed from
-counts per distinct score with bucketed running sums, so a group with
+counts per distinct score with running sums over ranges, so a group with
 billions of distinct scores is never sorted inside one task.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import running_totals, unit_interval_bucket
+from tessera.operators.ordering import running_totals
 
 EPS = 1e-16
 
@@ -26,8 +26,8 @@ def score_counts(scored: DataFrame, keys: list[str]) -> DataFrame:
         F.count(F.when(F.col("y") == 1, 1)).cast("long").alias("pos"),
         F.count(F.when(F.col("y") == 0, 1)).cast("long").alias("neg"),
     ).withColumn("one", F.lit(1).cast("long"))
-    ranked = running_totals(counts, keys, "p", unit_interval_bucket(F.col("p")), ["pos", "neg", "one"], descending=True)
-    totals = counts.groupBy(*keys).agg(F.sum("pos").alias("tot_pos"), F.sum("neg").alias("tot_neg"))
+    ranked = running_totals(counts, keys, ["p"], ["pos", "neg", "one"], descending=True)
+    totals = ranked.groupBy(*keys).agg(F.sum("pos").alias("tot_pos"), F.sum("neg").alias("tot_neg"))
     return ranked.join(totals, keys).withColumnRenamed("cum_one", "point")
 
 

@@ -15,12 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import dense_index
-from tessera.operators.profile import long_values
+from tessera.session import stored
 
 UNSPECIFIED = "UNSPECIFIED"
 RARE_TOKEN = "aa"  # the replacement token of the original click pipeline
-# a dictionary or lookup at most this many rows is broadcast; larger ones shuffle
-BROADCAST_ROWS = 2_000_000
 
 
 def _missing(c: Column) -> Column:
@@ -80,33 +78,28 @@ def category_long(df: DataFrame, categorical: list[str], offset: int, keep: list
 def category_dictionary(df: DataFrame, categorical: list[str], offset: int) -> DataFrame:
     """Number distinct non-missing (feature, value) pairs in (feature_id, value) order from ``offset``.
 
-    Indices are assigned by bucketed running counts (buckets are the value's
-    two-character prefix within a feature), so no single task sorts all pairs.
+    Indices are running counts over ranges, so no single task sorts all pairs.
     """
     pairs = category_long(df, categorical, offset, []).where(
         F.col("value").isNotNull() & (F.col("value") != "")
     ).distinct()
-    return dense_index(pairs, ["feature_id"], ["value"], F.substring("value", 1, 2), start=offset).select(
+    return dense_index(pairs, ["feature_id", "value"], start=offset).select(
         "feature_id", "column_name", "value", "idx"
     )
 
 
-def _lookup_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join with ``small`` broadcast when its row count is within the bound, else shuffled."""
-    n = small.count()
-    side = F.broadcast(small) if n <= BROADCAST_ROWS else small
-    return big.join(side, on, how)
-
-
 def one_hot_entries(prepared: DataFrame, dictionary: DataFrame, numeric: list[str], categorical: list[str],
                     key: str = "impression_id") -> DataFrame:
-    """Long-form sparse vectors: nonzero numerics at 0..k-1, 1.0 at each known category's idx."""
+    """Long-form sparse vectors: nonzero numerics at 0..k-1, 1.0 at each known category's idx.
+
+    Missing categories, often most of a column, never enter the join.
+    """
     rows = prepared.dropDuplicates([key])
     nums = rows.select(
         key, F.inline(F.array(*[F.struct(F.lit(i).cast("long").alias("idx"), F.col(c).alias("value")) for i, c in enumerate(numeric)]))
     ).where(F.col("value").isNotNull() & (F.col("value") != 0.0))
-    cats = category_long(rows, categorical, len(numeric), [key])
-    hits = _lookup_join(cats, dictionary.select("feature_id", "value", "idx"), ["feature_id", "value"])
+    cats = category_long(rows, categorical, len(numeric), [key]).where(F.col("value") != UNSPECIFIED)
+    hits = cats.join(dictionary.select("feature_id", "value", "idx"), ["feature_id", "value"])
     return nums.unionByName(hits.select(key, "idx", F.lit(1.0).alias("value")))
 
 
@@ -126,26 +119,19 @@ def collapse_rare(df: DataFrame, categorical: list[str], freq: float, keep: list
     """Values seen at most ``threshold`` times become the rare token; null stays null.
 
     The threshold is ``freq`` when at least 1, else ``freq`` times the row
-    count.  Kept values per column are joined back: broadcast when the kept
-    set is within the bound (always for a share, since it has at most
-    1/freq values per column), shuffled otherwise.
+    count.  All columns are looked up by one join over (row, column, value),
+    whatever their number.  Rows may repeat, so each is written with a number first.
     """
-    n = df.count() if freq < 1 else None
-    thr = float(freq) if freq >= 1 else float(freq) * n
-    counts = long_values(df, categorical, "string").where(F.col("value").isNotNull()).groupBy(
-        "column_name", "value"
-    ).agg(F.count(F.lit(1)).alias("c"))
-    kept = counts.where(F.col("c") > F.lit(thr)).select("column_name", "value").persist()
-    total = kept.count()
-    out = df.select(*keep, *categorical)
-    for c in categorical:
-        k = kept.where(F.col("column_name") == c).select(F.col("value").alias(c), F.lit(True).alias(f"_k_{c}"))
-        k = F.broadcast(k) if total <= BROADCAST_ROWS else k
-        out = out.join(k, c, "left")
-    return out.select(
+    rows = stored(df.select(*keep, *categorical, F.monotonically_increasing_id().alias("_row")), "collapse-rare")
+    threshold = float(freq) if freq >= 1 else float(freq) * rows.count()
+    values = category_long(rows, categorical, 0, ["_row"]).where(F.col("value").isNotNull()).drop("column_name")
+    frequent = values.groupBy("feature_id", "value").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > threshold).drop("c")
+    found = values.join(frequent, ["feature_id", "value"]).groupBy("_row").agg(
+        *[F.max(F.col("feature_id") == i).alias(f"_kept_{i}") for i in range(len(categorical))]
+    )
+    return rows.join(found, "_row", "left").select(
         *keep,
-        *[F.when(F.col(c).isNull(), F.lit(None)).when(F.col(f"_k_{c}"), F.col(c)).otherwise(F.lit(RARE_TOKEN)).alias(c)
-          for c in categorical],
+        *[F.when(F.col(f"_kept_{i}") | F.col(c).isNull(), F.col(c)).otherwise(F.lit(RARE_TOKEN)).alias(c) for i, c in enumerate(categorical)],
     )
 
 

@@ -1,68 +1,47 @@
 """Global order statistics without a single-partition window.
 
 A window ordered over a whole table (or over one huge group) runs in one
-task.  :func:`running_totals` instead splits the order into ranges given by
-a monotone ``bucket`` expression, totals each range (a small table of at
-most keys x buckets rows), turns those totals into per-range offsets with a
-window over the small table, and finishes the running sum with a window
-partitioned by (keys, bucket).  Every step is distributed; the offsets table
-is broadcast only because its size is bounded by the bucket function.
+task.  :func:`running_totals` instead lets Spark cut the order into ranges of
+about equal row counts, totals each range (a small table of at most keys +
+ranges rows), turns those totals into offsets with a window over the small
+table, and finishes the running sum with a window inside each range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets per key that the callers' bucket functions produce at most; the
-# offsets table is broadcast only below this bound times the key count.
-MAX_BROADCAST_ROWS = 2_000_000
+from tessera.session import stored
 
 
-def unit_interval_bucket(col: Column, n: int = 4096) -> Column:
-    """Monotone bucket for values in [0, 1]: ``n`` equal ranges (values outside clamp)."""
-    return F.least(F.greatest(F.floor(col * n), F.lit(0)), F.lit(n - 1)).cast("int")
-
-
-def real_line_bucket(col: Column, per_unit: int = 32) -> Column:
-    """Monotone bucket for any double: ranges equal in asinh scale, bounded count."""
-    return F.floor(F.signum(col) * F.asinh(F.abs(col)) * per_unit).cast("int")
-
-
-def running_totals(df: DataFrame, keys: list[str], order: Column | str, bucket: Column,
-                   sums: list[str], descending: bool = False, inclusive: bool = True) -> DataFrame:
+def running_totals(df: DataFrame, keys: list[str], order: list[str], sums: list[str],
+                   descending: bool = False, inclusive: bool = True) -> DataFrame:
     """Add ``cum_<c>`` = running sum of each column in ``sums`` within ``keys``.
 
-    ``df`` must hold one row per (keys, order value); ``bucket`` must be
-    non-decreasing in ``order`` (non-increasing when ``descending``).  With
-    ``inclusive=False`` the running sum excludes the current row.
+    ``df`` must hold one row per (keys, order values).  With ``inclusive=False``
+    the running sum excludes the current row.  Range borders come from a
+    sample, so rows are written with their range before anything is added up:
+    a task that runs again then sees the same ranges.
     """
-    order_col = F.col(order) if isinstance(order, str) else order
-    b = df.withColumn("_bucket", bucket)
-    btot = b.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(c) for c in sums])
-    border = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    wb = Window.partitionBy(*keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = btot.select(
-        *keys, "_bucket", *[F.coalesce(F.sum(c).over(wb), F.lit(0)).alias(f"_off_{c}") for c in sums]
+    spark = df.sparkSession
+    n_ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_ranges, *keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged = stored(ranged, "ordering")
+    sort = lambda c: F.col(c).desc() if descending else F.col(c).asc()
+    before = Window.partitionBy(*keys).orderBy(sort("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*keys, "_range").agg(*[F.sum(c).alias(c) for c in sums]).select(
+        *keys, "_range", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off_{c}") for c in sums]
     )
-    oorder = order_col.desc() if descending else order_col.asc()
     end = Window.currentRow if inclusive else -1
-    wr = Window.partitionBy(*keys, "_bucket").orderBy(oorder).rowsBetween(Window.unboundedPreceding, end)
-    joined = b.join(F.broadcast(offsets), [*keys, "_bucket"])
-    return joined.select(
-        *[c for c in b.columns if c != "_bucket"],
-        *[(F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(wr), F.lit(0))).alias(f"cum_{c}") for c in sums],
+    within = Window.partitionBy(*keys, "_range").orderBy(*[sort(c) for c in order]).rowsBetween(Window.unboundedPreceding, end)
+    return ranged.join(offsets, [*keys, "_range"]).select(
+        *df.columns,
+        *[(F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(f"cum_{c}") for c in sums],
     )
 
 
-def dense_index(df: DataFrame, keys: list[str], order: list[str], bucket: Column, start: int = 0) -> DataFrame:
-    """Number distinct rows 0, 1, ... (plus ``start``) in the global order of ``order``.
-
-    ``keys`` are leading sort columns; ``bucket`` must be non-decreasing in
-    (keys, order) and is combined with ``keys`` to form the ranges.
-    """
-    ones = df.withColumn("_one", F.lit(1))
-    ordered = F.struct(*[F.col(c) for c in keys + order])
-    out = running_totals(ones, [], ordered, F.struct(*[F.col(k) for k in keys], bucket.alias("b")),
-                         ["_one"], inclusive=False)
+def dense_index(df: DataFrame, order: list[str], start: int = 0) -> DataFrame:
+    """Number distinct rows ``start``, ``start`` + 1, ... in the global order of ``order``."""
+    out = running_totals(df.withColumn("_one", F.lit(1)), [], order, ["_one"], inclusive=False)
     return out.withColumn("idx", (F.col("cum__one") + F.lit(start)).cast("long")).drop("_one", "cum__one")

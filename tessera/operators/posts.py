@@ -1,8 +1,8 @@
 """Post-feed operators: decoding, filtering, lexicon scoring, concept matching.
 
-Lookups against the small dimension tables (sentiment lexicon, concept
-tags) are map literals built once from a size-checked table, so the same
-stateless expressions serve batch jobs and streaming micro-batches.
+Words and hashtags are looked up in the lexicon and the concepts' tags by
+joins, so these tables may have any size; Spark broadcasts them while they are
+small.  The same functions serve batch jobs and streaming micro-batches.
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from tessera.functions.posts import decode_post, post_time
 from tessera.functions.text import ascii_only, normalize_tag, sentence_tokens, sentences, unicode_word_split
 
-# dimension tables are turned into map literals only up to this many entries
-MAX_LOOKUP_ENTRIES = 50_000
-
 POST_COLUMNS = ["id", "created_at", "lang", "text", "user_id", "screen_name", "hashtags", "geo", "arrived_at"]
 
 
@@ -57,44 +54,27 @@ def is_kept(df: DataFrame | None = None) -> Column:
     return (F.col("lang") == "en") & F.col("text").isNotNull() & (F.col("text") != "") & (F.size("hashtags") > 0)
 
 
-def bounded_rows(df: DataFrame, limit: int = MAX_LOOKUP_ENTRIES) -> list:
-    """Collect a dimension table, refusing one larger than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"lookup table exceeds {limit} rows; use a join instead")
-    return rows
-
-
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """Map literal term -> weight from the sentiment lexicon (size-checked)."""
-    rows = bounded_rows(lexicon.select("term", "weight"))
-    if not rows:
-        return F.create_map().cast("map<string,int>")
-    return F.create_map(*[x for r in rows for x in (F.lit(r["term"]), F.lit(int(r["weight"])))])
-
-
-def sentiment_score(text: Column, lex: Column) -> Column:
-    """struct(sentiment, n_sentences) by the signed per-sentence rule.
+def score_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Add sentiment and n_sentences to posts with a unique ``id``, by the signed per-sentence rule.
 
     Each sentence's class is 2 plus its summed token weights, clamped to
     0..4; class 1 scores -1, other classes score themselves; sentences
-    without tokens are ignored.
+    without tokens are ignored.  Only sentences with a known word are joined
+    and summed: every other one scores 2.
     """
-    toks = F.transform(sentences(ascii_only(text)), lambda s: sentence_tokens(s))
-    toks = F.filter(toks, lambda t: F.size(t) > 0)
-    cls = F.transform(
-        toks,
-        lambda t: F.least(
-            F.greatest(
-                F.aggregate(t, F.lit(2), lambda acc, w: acc + F.coalesce(F.element_at(lex, w), F.lit(0))), F.lit(0)
-            ),
-            F.lit(4),
-        ),
+    tokens = F.filter(F.transform(sentences(ascii_only(F.col("text"))), sentence_tokens), lambda t: F.size(t) > 0)
+    weights = lexicon.groupBy("term").agg(F.max("weight").alias("weight"))
+    words = posts.select("id", F.posexplode(tokens).alias("sentence", "tokens")).select("id", "sentence", F.explode("tokens").alias("term"))
+    known = words.join(weights, "term").groupBy("id", "sentence").agg(F.sum("weight").alias("weight"))
+    grade = F.least(F.greatest(F.col("weight") + 2, F.lit(0)), F.lit(4))
+    change = known.groupBy("id").agg(F.sum(F.when(grade == 1, -1).otherwise(grade) - 2).alias("_change"))
+    n_sentences = F.coalesce(F.size(tokens), F.lit(0))
+    n_sentences = F.greatest(n_sentences, F.lit(0)).cast("int")  # the size of null is -1 or null
+    return posts.join(change, "id", "left").select(
+        *posts.columns,
+        (2 * n_sentences + F.coalesce("_change", F.lit(0))).cast("int").alias("sentiment"),
+        n_sentences.alias("n_sentences"),
     )
-    vals = F.transform(cls, lambda c: F.when(c == 1, F.lit(-1)).otherwise(c))
-    total = F.aggregate(vals, F.lit(0), lambda acc, v: acc + v)
-    n = F.coalesce(F.size(toks), F.lit(0))
-    return F.struct(F.coalesce(total, F.lit(0)).cast("int").alias("sentiment"), n.cast("int").alias("n_sentences"))
 
 
 def current_concepts(tags: DataFrame) -> DataFrame:
@@ -108,32 +88,16 @@ def current_concepts(tags: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def tag_concepts_map(concepts: DataFrame) -> Column:
-    """Map literal tag -> array of concepts (size-checked)."""
-    rows = bounded_rows(concepts.groupBy("tag").agg(F.array_sort(F.collect_set("concept")).alias("concepts")))
-    if not rows:
-        return F.create_map().cast("map<string,array<string>>")
-    return F.create_map(*[x for r in rows for x in (F.lit(r["tag"]), F.array(*[F.lit(c) for c in r["concepts"]]))])
-
-
-def matched_concepts(hashtags: Column, tag_map: Column) -> Column:
-    """Distinct concepts whose tags include one of the normalized hashtags."""
-    hits = F.transform(
-        F.array_distinct(F.transform(hashtags, normalize_tag)),
-        lambda t: F.coalesce(F.element_at(tag_map, t), F.array().cast("array<string>")),
-    )
-    return F.array_distinct(F.flatten(hits))
-
-
-def assign_concepts(posts: DataFrame, tag_map: Column) -> DataFrame:
-    """One row per (post, matched concept)."""
-    return posts.select("*", F.explode(matched_concepts(F.col("hashtags"), tag_map)).alias("concept"))
+def assign_concepts(posts: DataFrame, concepts: DataFrame) -> DataFrame:
+    """One row per post (with a unique ``id``) and concept that has one of its hashtags."""
+    tagged = posts.withColumn("tag", F.explode(F.array_distinct(F.transform("hashtags", normalize_tag))))
+    return tagged.join(concepts.select("tag", "concept").distinct(), "tag").dropDuplicates(["id", "concept"]).drop("tag")
 
 
-def tracked_terms(text: Column, tags: list[str]) -> Column:
-    """Sorted distinct tags occurring as whole tokens of the text."""
-    lit_tags = F.array(*[F.lit(t) for t in tags]) if tags else F.array().cast("array<string>")
-    return F.array_sort(F.array_distinct(F.array_intersect(unicode_word_split(text), lit_tags)))
+def tracked_terms(posts: DataFrame, concepts: DataFrame) -> DataFrame:
+    """(id, matched_terms): the tags that occur as whole words of a post's text, sorted; posts without any have no row."""
+    words = posts.select("id", F.explode(F.array_distinct(unicode_word_split(F.col("text")))).alias("tag"))
+    return words.join(concepts.select("tag").distinct(), "tag").groupBy("id").agg(F.array_sort(F.collect_set("tag")).alias("matched_terms"))
 
 
 def flat_post_json(df: DataFrame) -> Column:

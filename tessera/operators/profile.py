@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.ordering import real_line_bucket, running_totals
+from tessera.operators.ordering import running_totals
 
 
 def long_values(df: DataFrame, cols: list[str], value_type: str = "double", keep: list[str] | None = None) -> DataFrame:
@@ -92,13 +92,13 @@ def approx_distinct(df: DataFrame, cols: list[str], rsd: float = 0.01) -> DataFr
 def exact_quartiles(long: DataFrame, probs=(0.25, 0.5, 0.75)) -> DataFrame:
     """Linearly interpolated quantiles per column_name from (column_name, value) rows.
 
-    Values are counted per distinct value and ranked by bucketed running
-    sums, so no column's values are gathered into one task.
+    Values are counted per distinct value and ranked by running sums over
+    ranges, so no column's values are gathered into one task.
     """
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("c"))
-    ranked = running_totals(counts, ["column_name"], "value", real_line_bucket(F.col("value")), ["c"])
+    ranked = running_totals(counts, ["column_name"], ["value"], ["c"])
     ranked = ranked.withColumn("lo", F.col("cum_c") - F.col("c"))  # 0-based rank of first copy
-    n = counts.groupBy("column_name").agg(F.sum("c").alias("n"))
+    n = ranked.groupBy("column_name").agg(F.sum("c").alias("n"))
     targets = n.select(
         "column_name",
         F.explode(F.array(*[F.struct(F.lit(p).alias("p"), ((F.col("n") - 1) * p).alias("h")) for p in probs])).alias("t"),

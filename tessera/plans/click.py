@@ -25,7 +25,7 @@ from tessera.operators import features as fe
 from tessera.operators import profile as pr
 from tessera.operators import regression as rg
 from tessera.operators import sampling as sa
-from tessera.session import job_dir
+from tessera.session import job_dir, stored
 from tessera.sources.delimited import write_escaped_lines
 from tessera.sources.sinks import path_exists
 from tessera.sources.tables import CATEGORICAL_CLICK as CAT
@@ -146,7 +146,7 @@ def feature_vectors(spark: SparkSession, root: str, out_dir: str | None = None)
     scales = fe.entry_scales(entries, copies.select(KEY, "copies"), n_rows).where(F.col("scale") > 0)
     scales.write.mode("overwrite").parquet(f"{out_dir}/scales")
     scales = spark.read.parquet(f"{out_dir}/scales")
-    vectors = entries.join(F.broadcast(scales) if scales.count() <= fe.BROADCAST_ROWS else scales, "idx").join(
+    vectors = entries.join(scales, "idx").join(
         copies.select(KEY, "label"), KEY
     ).select(KEY, "label", "idx", (F.col("value") / F.col("scale")).alias("value")).where(F.col("value") != 0.0)
     vectors.write.mode("overwrite").parquet(f"{out_dir}/features")
@@ -336,6 +336,7 @@ def model_training(spark: SparkSession, root: str, reg: float = 0.05, threshold:
     model = _click_pipeline(reg).fit(_encode_input(train, means))
     model.write().overwrite().save(f"{out_dir}/pipeline")
     scored = _score(model, _encode_input(labelled, means), threshold)
+    scored = stored(scored.select(KEY, "split", "label", "probability", "prediction"), "click-scores")
     scored.where(F.col("split") == "test").select(KEY, "label", "probability", "prediction").write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/test_scores")

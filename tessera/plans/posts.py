@@ -33,10 +33,7 @@ def post_hashtags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, root: str) -> DataFrame:
-    lex = po.lexicon_map(read_table(spark, root, "sentiment_lexicon"))
-    return kept_posts(spark, root, internal=True).withColumn("s", po.sentiment_score(F.col("text"), lex)).select(
-        "*", "s.sentiment", "s.n_sentences"
-    ).drop("s")
+    return po.score_sentiment(kept_posts(spark, root), read_table(spark, root, "sentiment_lexicon"))
 
 
 def sentiment_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -50,30 +47,26 @@ def current_concepts(spark: SparkSession, root: str, out_path: str | None = None
     return spark.read.parquet(out_path)
 
 
-def _tag_map(spark: SparkSession, root: str):
-    return po.tag_concepts_map(po.current_concepts(read_table(spark, root, "concept_tags")))
+def _concepts(spark: SparkSession, root: str) -> DataFrame:
+    return po.current_concepts(read_table(spark, root, "concept_tags"))
 
 
 def assign_concepts(spark: SparkSession, root: str) -> DataFrame:
-    return po.assign_concepts(kept_posts(spark, root), _tag_map(spark, root)).select("id", "concept", "created_at")
+    return po.assign_concepts(kept_posts(spark, root), _concepts(spark, root)).select("id", "concept", "created_at")
 
 
 def tag_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Hashtags that may be missing from the concepts' hand-made lists."""
-    return po.tag_candidates(kept_posts(spark, root), po.current_concepts(read_table(spark, root, "concept_tags")))
+    return po.tag_candidates(kept_posts(spark, root), _concepts(spark, root))
 
 
 def track_terms(spark: SparkSession, root: str) -> DataFrame:
-    tags = [r["tag"] for r in po.bounded_rows(po.current_concepts(read_table(spark, root, "concept_tags")).select("tag").distinct())]
-    posts = flat_posts(spark, root)
-    return posts.select("id", po.tracked_terms(F.col("text"), tags).alias("matched_terms")).where(
-        F.size("matched_terms") > 0
-    )
+    return po.tracked_terms(flat_posts(spark, root), _concepts(spark, root))
 
 
 def concept_sentiment(spark: SparkSession, root: str, by: str = "created_at", width: str = "60 seconds") -> DataFrame:
     """Sentiment totals per concept and window of ``by`` (event time or first arrival)."""
-    matched = po.assign_concepts(_scored(spark, root), _tag_map(spark, root))
+    matched = po.assign_concepts(_scored(spark, root), _concepts(spark, root))
     return po.window_totals(matched, by, width)
 
 

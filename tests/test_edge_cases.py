@@ -31,9 +31,25 @@ def test_tags_lose_all_white_space_around_them(spark):
     assert spark.range(1).select(normalize_tag(F.lit("\t #Tag \n"))).first()[0] == "tag"
 
 
-def test_ranges_of_large_negative_numbers(spark):
-    rows = spark.createDataFrame([(-1e300,), (-1e9,), (-1.0,), (0.0,), (1e9,)], "x double").select(ordering.real_line_bucket(F.col("x")).alias("b")).collect()
-    assert [r.b for r in rows] == sorted(r.b for r in rows)
+def test_running_totals_of_large_and_of_crowded_values(spark):
+    values = [-1e300, -1e9, -1.0, 0.0, 1e9] + [k * 1e-9 for k in range(1, 500)]
+    rows = spark.createDataFrame([(key, v, 2) for key in "ab" for v in values], "k string, x double, n long")
+    for descending in (False, True):
+        found = ordering.running_totals(rows, ["k"], ["x"], ["n"], descending).collect()
+        ranks = {v: 2 * i + 2 for i, v in enumerate(sorted(values, reverse=descending))}
+        assert len(found) == len(rows.collect()) and all(r.cum_n == ranks[r.x] for r in found)
+
+
+def test_dictionary_indices_follow_the_order_of_values(spark):
+    rows = spark.createDataFrame([("same prefix %03d" % (k * 7 % 300), "x" if k % 2 else None) for k in range(300)], "a string, b string")
+    found = sorted(map(tuple, features.category_dictionary(rows, ["a", "b"], 13).select("feature_id", "value", "idx").collect()))
+    assert [r[2] for r in found] == list(range(13, 13 + 301))
+
+
+def test_rare_values_collapse_in_every_copy_of_a_row(spark):
+    rows = spark.createDataFrame([(1, "x", ""), (1, "x", ""), (2, "y", None), (3, "x", "z")], "id long, a string, b string")
+    found = features.collapse_rare(rows, ["a", "b"], 1, ["id"]).collect()
+    assert sorted(map(str, map(tuple, found))) == ["(1, 'x', '')", "(1, 'x', '')", "(2, 'aa', None)", "(3, 'x', 'aa')"]
 
 
 def test_categories_may_end_in_an_equals_sign(spark):

@@ -37,15 +37,24 @@ def test_decode_keeps_posts_and_drops_junk(spark):
 
 
 def test_signed_sentence_rule(spark):
-    lex = spark.createDataFrame([("good", 1), ("bad", -1), ("caf", 2)], "term string, weight int")
-    m = po.lexicon_map(lex)
-    texts = [("Good. Bad! Good? Bad.",), ("café",), ("...",), (None,)]
-    df = spark.createDataFrame(texts, "t string").select(po.sentiment_score(F.col("t"), m).alias("s"))
-    got = [(r["s"]["sentiment"], r["s"]["n_sentences"]) for r in df.collect()]
+    # a large lexicon: 60,000 made-up words beside the three of the test
+    made_up = spark.range(60_000).select(F.concat(F.lit("w"), "id").alias("term"), F.lit(1).alias("weight"))
+    lex = spark.createDataFrame([("good", 1), ("bad", -1), ("caf", 2)], "term string, weight int").union(made_up)
+    texts = [(0, "Good. Bad! Good? Bad."), (1, "café"), (2, "..."), (3, None), (4, "none here. w59999 good good")]
+    df = po.score_sentiment(spark.createDataFrame(texts, "id long, text string"), lex).orderBy("id")
+    got = [(r["sentiment"], r["n_sentences"]) for r in df.collect()]
     # classes 3, 1, 3, 1 score 3 - 1 + 3 - 1 = 4; 'café' loses its accent and becomes 'caf' (class 4)
     assert got[0] == (4, 4)
     assert got[1] == (4, 1)
     assert got[2] == (0, 0) and got[3] == (0, 0)
+    assert got[4] == (6, 2)  # no known word: 2; three good ones: at most 4
+
+
+def test_concepts_and_terms_of_posts(spark):
+    posts = spark.createDataFrame([(1, "Vote, vote for #Jobs", ["Vote", "#vote "]), (2, "voted", ["JOBS", "vote"]), (3, None, [])], "id long, text string, hashtags array<string>")
+    concepts = spark.createDataFrame([("a", "vote"), ("b", "vote"), ("b", "jobs")], "concept string, tag string")
+    assert sorted((r["id"], r["concept"]) for r in po.assign_concepts(posts, concepts).collect()) == [(1, "a"), (1, "b"), (2, "a"), (2, "b")]
+    assert [tuple(r) for r in po.tracked_terms(posts, concepts).collect()] == [(1, ["jobs", "vote"])]
 
 
 def test_current_concepts_latest_and_normalized(spark):
