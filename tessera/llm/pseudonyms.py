@@ -25,7 +25,12 @@ ACCESS_KEY = r"(?<!\w)A(?:KIA|SIA)[A-Z0-9]{16}(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?+(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"
-CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
+# A short number may stand beside a card number; neither is ever taken for a part of the other.
+CARD_BEGIN, CARD_END = r"(?:(?<![\w-])|(?<=(?<![\w-])\d{1,4}-))", r"(?!\w|-(?!\d{1,4}(?![\w-])))"
+GROUPED = r"\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13}|\d{4}[ -]\d{4}[ -]\d{5}|\d{4}(?:[ -]\d{3}){3}"
+# Four or more groups of four digits, in which _cards looks for the numbers; the last may have three digits more.
+FOURS = rf"\d{{4}}(?:[ -]\d{{4}}){{3}}(?:[ -](?!(?:{GROUPED})(?!\d))\d{{4}}(?!\d)){{0,396}}{CARD_END}(?:[ -]\d{{3}}(?![\w-]|\W{{1,2}}\d))?+"
+CARD = rf"{CARD_BEGIN}(?:{FOURS}|(?:\d{{13,19}}|{GROUPED}){CARD_END})"
 ANY = "|".join([MAIL, SECRET, ACCESS_KEY, ADDRESS, DATE, CARD, PHONE])
 DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{2}/": "dd/MM/yyyy", r"^\d{2}\.": "dd.MM.yyyy"}
 FIRST_DAY, DAYS, DAY_SIDES = "1900-01-01", 73049, (271, 270)  # up to 2099-12-31; the sides' product is just over DAYS
@@ -100,6 +105,34 @@ def _card(m: Column, key: str, inverse: bool) -> Column:
     return F.when(_luhn_sum(digits, 1) % 10 == 0, F.transform(F.array(new), lambda d: _refilled(m, d))[0]).otherwise(m)
 
 
+def _cards(m: Column, key: str, inverse: bool) -> Column:
+    """Permute the card numbers among groups of four digits, and leave the other groups.
+
+    From the left, 16 digits that pass the check are a card number, and so are
+    the last 19.  Where another group stands before a number, the check can
+    pass by chance one group early; such a number may not turn back.
+    """
+    valid = lambda part: _luhn_sum(F.regexp_replace(part, "[^0-9]", ""), 1) % 10 == 0
+
+    def take(acc: Column, _: Column) -> Column:
+        rest = acc["rest"]
+        first = F.substring(rest, 1, 19)
+        width = F.when(F.length(rest) < 19, 0).when(valid(first), 19).when(F.length(rest) == 23, F.when(valid(rest), 23).otherwise(0)).otherwise(0)
+        step = lambda n: F.struct(
+            F.concat(acc["out"], F.when(n > 0, _card(F.substring(rest, F.lit(1), n), key, inverse)).otherwise(""), F.substring(rest, n + 1, F.when(n > 0, 1).otherwise(5))).alias("out"),
+            F.substring(rest, F.when(n > 0, n + 2).otherwise(6), F.length(rest)).alias("rest"),
+        )
+        return F.transform(F.array(width), step)[0]
+
+    steps = F.sequence(F.lit(1), F.ceil(F.length(m) / 5).cast("int"))
+    return F.aggregate(steps, F.struct(F.lit("").alias("out"), m.alias("rest")), take)["out"]
+
+
+def _n_values(m: Column) -> Column:
+    """How many values a match stands for: one, or as many cards as its groups of four digits can hold."""
+    return F.when(m.rlike(f"^(?:{FOURS})$"), F.floor((F.length(m) + 1) / 20).cast("int")).otherwise(1)
+
+
 def _phone(m: Column, key: str, inverse: bool) -> Column:
     """Permute a phone number's digits; a leading country digit stays."""
     digits = F.regexp_replace(m, "[^0-9]", "")
@@ -157,6 +190,7 @@ def pseudonym(m: Column, key: str, inverse: bool = False) -> Column:
         .when(whole(ADDRESS), _address(m, key, inverse))
         .when(whole(DATE), _date(m, key, inverse))
         .when(whole(PHONE), _phone(m, key, inverse))
+        .when(whole(FOURS), _cards(m, key, inverse))
         .otherwise(_card(m, key, inverse))
     )
 
@@ -174,7 +208,7 @@ def pseudonymize(df: DataFrame, key: str, text_col: str = "text", inverse: bool
     new = F.concat(F.transform("_found", lambda m: pseudonym(m, key, inverse)), F.array(F.lit("")))
     gaps = F.split(text, ANY, -1)
     out = marked.withColumn(text_col, F.when(has, F.array_join(F.zip_with(gaps, new, lambda gap, value: F.concat(gap, value)), "")).otherwise(text))
-    return out.withColumn("n_replaced", F.when(has, F.size("_found")).otherwise(0).cast("long")).drop("_found")
+    return out.withColumn("n_replaced", F.when(has, F.aggregate("_found", F.lit(0), lambda n, m: n + _n_values(m))).otherwise(0).cast("long")).drop("_found")
 
 
 def session_key(spark: SparkSession) -> str:
