@@ -20,7 +20,9 @@ KEY_SETTING = "spark.tessera.pseudonyms.key"
 # Each form begins where no word character stands before it, and its parts are
 # bounded, so that a scan stays linear on texts without blanks.
 MAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}+"
-SECRET = r"(?<!\w)(?i:password|passwd|secret|token|api_?key)\s{0,3}+[=:]\s{0,3}+[\"']?+[\w+/-]{8,256}+"
+SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)\s{0,3}+[=:]\s{0,3}+[\"']?+"
+# A credential goes up to its closing quote, or else to the next white space.
+SECRET = rf"(?<!\w){SECRET_NAME}(?:(?<=\")(?=[^\s\"])[^\r\n]*?(?<!\\)(?=\")|(?<=')(?=[^\s'])[^\r\n]*?(?<!\\)(?=')|\S{{8,}}+)"
 ACCESS_KEY = r"(?<!\w)A(?:KIA|SIA)[A-Z0-9]{16}(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)"
@@ -172,10 +174,10 @@ def _hashed(m: Column, kind: str, key: str) -> Column:
 
 
 def _secret(m: Column, key: str) -> Column:
-    """Keep the name of a credential and replace its value by a hash of the same length (256 characters at most)."""
-    name = F.regexp_extract(m, r"^\w+\s*[=:]\s*[\"']?", 0)
+    """Keep the name of a credential and replace its value by a hash, repeated or cut to the same length."""
+    name = F.regexp_extract(m, f"^{SECRET_NAME}", 0)
     value = F.substring(m, F.length(name) + 1, F.length(m))
-    return F.concat(name, F.substring(F.repeat(_hashed(value, "secret", key), 4), F.lit(1), F.length(value)))
+    return F.concat(name, F.rpad(F.lit(""), F.length(value), _hashed(value, "secret", key)))
 
 
 def pseudonym(m: Column, key: str, inverse: bool = False) -> Column:
@@ -184,8 +186,8 @@ def pseudonym(m: Column, key: str, inverse: bool = False) -> Column:
     access_key = F.concat(F.substring(m, 1, 4), F.upper(F.substring(_hashed(m, "access", key), 1, 16)))
     whole = lambda form: m.rlike(f"^(?:{form})$")
     return (
-        F.when(m.contains("@"), m if inverse else mail)
-        .when(whole(SECRET), m if inverse else _secret(m, key))
+        F.when(m.rlike(f"^{SECRET_NAME}"), m if inverse else _secret(m, key))
+        .when(m.contains("@"), m if inverse else mail)
         .when(whole(ACCESS_KEY), m if inverse else access_key)
         .when(whole(ADDRESS), _address(m, key, inverse))
         .when(whole(DATE), _date(m, key, inverse))
