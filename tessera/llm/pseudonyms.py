@@ -25,7 +25,7 @@ SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)\s{0,3}+[=:]\s{0,3}+[\
 SECRET = rf"(?<!\w){SECRET_NAME}(?:(?<=\")(?=[^\s\"])[^\r\n]*?(?<!\\)(?=\")|(?<=')(?=[^\s'])[^\r\n]*?(?<!\\)(?=')|\S{{8,}}+)"
 ACCESS_KEY = r"(?<!\w)A(?:KIA|SIA)[A-Z0-9]{16}(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
-DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)"
+DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}(?=[Tt]\d{2})|(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d))"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?+(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"
 # A short number may stand beside a card number; neither is ever taken for a part of the other.
 CARD_BEGIN, CARD_END = r"(?:(?<![\w-])|(?<=(?<![\w-])\d{1,4}-))", r"(?!\w|-(?!\d{1,4}(?![\w-])))"
@@ -34,7 +34,9 @@ GROUPED = r"\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13}|\d{4}[ -]\d{4}[ -]\d{5}|\d
 FOURS = rf"\d{{4}}(?:[ -]\d{{4}}){{3}}(?:[ -](?!(?:{GROUPED})(?!\d))\d{{4}}(?!\d)){{0,396}}{CARD_END}(?:[ -]\d{{3}}(?![\w-]|\W{{1,2}}\d))?+"
 CARD = rf"{CARD_BEGIN}(?:{FOURS}|(?:\d{{13,19}}|{GROUPED}){CARD_END})"
 ANY = "|".join([MAIL, SECRET, ACCESS_KEY, ADDRESS, DATE, CARD, PHONE])
-DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{2}/": "dd/MM/yyyy", r"^\d{2}\.": "dd.MM.yyyy"}
+# A slashed date begins with the day, unless only the month can stand first.
+MONTH_FIRST = r"^\d{2}/(?:1[3-9]|[2-9]\d)/"
+DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{2}/(?:0\d|1[0-2])/": "dd/MM/yyyy", MONTH_FIRST: "MM/dd/yyyy", r"^\d{2}\.": "dd.MM.yyyy"}
 FIRST_DAY, DAYS, DAY_SIDES = "1900-01-01", 73049, (271, 270)  # up to 2099-12-31; the sides' product is just over DAYS
 
 
@@ -153,17 +155,24 @@ def _address(m: Column, key: str, inverse: bool) -> Column:
 
 
 def _date(m: Column, key: str, inverse: bool) -> Column:
-    """Permute a date among the days of 1900 to 2099; unchanged if there is no such day."""
+    """Permute a date among the days of 1900 to 2099; unchanged if there is no such day.
+
+    Month-first dates are permuted among those that can't be read day first,
+    so that a pseudonym is read as the date was.
+    """
     out = m
     for begin, form in DATE_FORMATS.items():
         day = F.datediff(F.try_to_timestamp(m, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("long")
         one, two = DAY_SIDES
 
         def walk(acc: Column, i: Column) -> Column:  # permute again while the number is no day of the range
+            fits = acc < DAYS
+            if form == DATE_FORMATS[MONTH_FIRST]:
+                fits &= F.dayofmonth(F.date_add(F.lit(FIRST_DAY).cast("date"), acc.cast("int"))) > 12
             pair = F.array(feistel(F.floor(acc / two), acc % two, F.lit(one), F.lit(two), F.lit("date"), key, inverse))
-            return F.when((i > 1) & (acc < DAYS), acc).otherwise(F.transform(pair, lambda q: q["a"] * two + q["b"])[0])
+            return F.when((i > 1) & fits, acc).otherwise(F.transform(pair, lambda q: q["a"] * two + q["b"])[0])
 
-        new = F.aggregate(F.sequence(F.lit(1), F.lit(12)), day, walk)
+        new = F.aggregate(F.sequence(F.lit(1), F.lit(60)), day, walk)
         text = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new.cast("int")), form)
         out = F.when(m.rlike(begin), F.when(day.between(0, DAYS - 1), text).otherwise(m)).otherwise(out)
     return out
