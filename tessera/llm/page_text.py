@@ -43,8 +43,9 @@ AROUND = set(
 )
 # The same for articles.
 ARTICLE = set("article articlebody body content entry main post story text".split())
-# Elements whose text is not shown as such.
-UNSEEN = "script|style|noscript|template|textarea|title|iframe|svg|select|option"
+# Elements whose text is not shown as such.  The first hold plain characters up to their end tag, or else to the end of the page.
+RAW = {t: re.compile(rf"</{t}(?=[\s/>])[^>]*>?", re.I) for t in ("script", "style", "textarea", "title")}
+UNSEEN = set("noscript template iframe svg select option".split())
 # Elements within a line of text; they don't begin a block.
 INLINE = set(
     """a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small
@@ -57,7 +58,7 @@ CLOSES = {t: {"p"} for t in """address article aside blockquote div dl fieldset
 HOLDERS = set("ul ol dl table body html article section div".split())
 
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{UNSEEN})\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>?|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{'|'.join(RAW)})(?=[\s/>])[^>]*>|<[!?][^>]*>?|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
     re.S | re.I,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -99,13 +100,15 @@ def parse(page: str | None) -> Nodes:
 
     White space in a block is one blank, character references are decoded,
     and blocks without text are left out.  Missing and stray end tags are
-    taken as browsers do, roughly; a null page has a root alone.
+    taken as browsers do, roughly; an unseen element without an end tag ends
+    with the block around it.  A null page has a root alone.
     """
     page = page or ""
     out = Nodes([-1], [0], [frozenset()], [None], [0])
     stack: list[tuple[str, int]] = [("", 0)]
     run: list[str] = []
     link, linked = 0, 0
+    unseen: list[str] = []  # the open unseen element and the open elements in it
 
     def flush() -> None:
         nonlocal linked
@@ -126,17 +129,30 @@ def parse(page: str | None) -> Nodes:
             out.end[stack.pop()[1]] = len(out.parent)
 
     at = 0
-    for m in TOKEN.finditer(page):
-        if m.start() > at:
+    while m := TOKEN.search(page, at):
+        if m.start() > at and not unseen:
             piece = page[at : m.start()]
             run.append(piece)
             if link:
                 linked += len(piece)
         at = m.end()
+        if m["raw"]:
+            if not ("svg" in unseen and m[0].endswith("/>")):
+                end = RAW[m["raw"].lower()].search(page, at)
+                at = end.end() if end else len(page)
+            continue
         tag = m["tag"]
         if tag is None:
             continue
         tag = tag.lower()
+        if unseen and m["end"] and tag not in unseen and any(tag == t for t, _ in stack):
+            unseen.clear()
+        if unseen or tag in UNSEEN:
+            if tag in unseen and (m["end"] or tag == "option"):
+                del unseen[len(unseen) - 1 - unseen[::-1].index(tag) :]
+            if not m["end"] and tag not in VOID and (tag == "option" or not m["rest"].endswith("/")):
+                unseen.append(tag)
+            continue
         if tag in INLINE:
             if tag == "a":
                 link = 0 if m["end"] else 1
@@ -170,7 +186,7 @@ def parse(page: str | None) -> Nodes:
         out.text.append(None)
         out.linked.append(0)
         stack.append((tag, len(out.parent) - 1))
-    if at < len(page):
+    if at < len(page) and not unseen:
         run.append(page[at:])
     close(0)
     return out
