@@ -232,26 +232,21 @@ def mlp(spark: SparkSession, root: str) -> DataFrame:
     return _model_job(spark, root, "mlp").where(F.col("split") == "test").select(KEY, "target", "score", "prediction")
 
 
-def nearest_neighbours(spark: SparkSession, root: str, k: int = 5, max_train: int = 50_000, seed: int = 42) -> DataFrame:
+def nearest_neighbours(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Vote of the k most similar training comments per label, for every test comment.
 
-    The search is exact over the labelled comments that the model holds: all
-    of them up to ``max_train``, beyond that the ones with the smallest hash.
-    So the work grows with the test comments, not with their square.
+    The search is exact over all training comments, so its work grows with
+    test comments times training comments.
     """
     df = sa.split_by_key(comments(spark, root), KEY, {"train": 0.7, "test": 0.3}, seed)
-    train = df.where("split = 'train'").orderBy(sa.key_uniform(F.col(KEY), seed + 1), KEY).limit(max_train)
-    train = stored(train, "comments")
+    train = stored(df.where("split = 'train'"), "comments")
     counts = tx.term_counts(tx.tokenize(train))
     vocab = stored(tx.frequent_terms(counts), "comments")
     n_train = train.count()
 
     def rows(part: DataFrame) -> DataFrame:
         weighted = tx.weigh_terms(tx.term_counts(tx.tokenize(part)), vocab, n_train)
-        none = F.array()  # comments without known terms
-        return part.select(KEY, *LABELS).join(sp.sparse_rows(weighted, KEY), KEY, "left").withColumns(
-            {"terms": F.coalesce("terms", none.cast("array<int>")), "weights": F.coalesce("weights", none.cast("array<double>"))}
-        )
+        return stored(sp.all_sparse_rows(part.select(KEY, *LABELS), weighted, KEY), "comments")
 
     scores = sp.neighbour_scores(rows(df.where("split = 'test'")), rows(train), KEY, LABELS, k)
     return stored(scores.withColumn("prediction", F.when(F.col("score") > 0.5, 1).otherwise(0)), "comments")

@@ -10,7 +10,8 @@ from tessera.operators import sparse_models
 ROW = "id string, terms array<int>, weights array<double>, a int, b int"
 
 
-def test_votes_equal_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [9, 50_000])
+def test_votes_equal_brute_force(spark, block_rows):
     rng = np.random.default_rng(1)
     dense = rng.random((60, 12)) * (rng.random((60, 12)) < 0.4)
     dense[7] = dense[3]  # a tie
@@ -18,7 +19,7 @@ def test_votes_equal_brute_force(spark):
     dense = dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-12)
     labels = (rng.random((60, 2)) < 0.3).astype(int)
     rows = [(f"{i:02}", np.flatnonzero(d).tolist(), d[d > 0].tolist(), *labels[i].tolist()) for i, d in enumerate(dense)]
-    found = sparse_models.neighbour_scores(spark.createDataFrame(rows[40:], ROW), spark.createDataFrame(rows[:40], ROW), "id", ["a", "b"], 5)
+    found = sparse_models.neighbour_scores(spark.createDataFrame(rows[40:], ROW), spark.createDataFrame(rows[:40], ROW), "id", ["a", "b"], 5, block_rows)
     scores = {(r.id, r.target): r.score for r in found.collect()}
     assert len(scores) == 40
     for i in range(40, 59):
