@@ -275,7 +275,7 @@ def bayes_grid_search(spark: SparkSession, root: str, max_features: tuple[int, .
     for stop_words, counts in ((True, every), (False, every.join(stops, "term", "left_anti"))):
         for size in max_features:
             vocab = stored(tx.frequent_terms(counts, max_features=size), "comments")
-            rows = train.select(KEY, "fold", *LABELS).join(sp.sparse_rows(tx.weigh_terms(counts, vocab, n_train), KEY), KEY)
+            rows = sp.all_sparse_rows(train.select(KEY, "fold", *LABELS), tx.weigh_terms(counts, vocab, n_train), KEY)
             scored = sp.cross_validated_bayes(stored(rows, "comments"), KEY, LABELS, vocab.count(), folds, BAYES_SETTINGS)
             results.append(scored.withColumns({"max_features": F.lit(size), "stop_words": F.lit(stop_words)}))
     scored = stored(reduce(DataFrame.unionByName, results), "comments")

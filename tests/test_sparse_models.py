@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tessera.operators import sparse_models
+from tessera.plans import comments
 
 ROW = "id string, terms array<int>, weights array<double>, a int, b int"
 
@@ -46,3 +47,10 @@ def test_cross_validation_scores_each_row_by_the_other_folds(spark):
     found = sparse_models.cross_validated_bayes(spark.createDataFrame(rows, ROW + ", fold int"), "id", ["a", "b"], 2, 3, [("multinomial", 1.0), ("bernoulli", 0.5)]).collect()
     assert len(found) == 24 and {r.target for r in found} == {"a"}
     assert all((r.p > 0.5) == (r.y == 1) for r in found)
+
+
+def test_every_setting_is_judged_on_all_comments(spark, sf0001, monkeypatch):
+    judged, score = [], sparse_models.cross_validated_bayes
+    monkeypatch.setattr(sparse_models, "cross_validated_bayes", lambda rows, *rest: judged.append(rows.count()) or score(rows, *rest))
+    comments.bayes_grid_search(spark, sf0001, max_features=(2,))
+    assert judged == [comments.split(spark, sf0001).where("split = 'train'").count()] * 2
