@@ -255,8 +255,8 @@ def nearest_neighbours(spark: SparkSession, root: str, k: int = 5, seed: int = 4
 BAYES_SETTINGS = [(kind, alpha) for kind in ("multinomial", "bernoulli") for alpha in (0.1, 0.5, 1.0, 2.0, 10.0)]
 
 
-def bayes_grid_search(spark: SparkSession, root: str, max_features: tuple[int, ...] = (1000, 4000), folds: int = 3,
-                      seed: int = 42) -> DataFrame:
+def bayes_grid_search(spark: SparkSession, root: str, max_features: tuple[int, ...] = (1000, 3000, 4000, 6000, 10_000),
+                      folds: int = 3, seed: int = 42) -> DataFrame:
     """Best vectorizer and naive Bayes settings per label, by precision, recall and ROC AUC.
 
     Tries vocabularies of several sizes, with and without stop words, two
@@ -273,11 +273,14 @@ def bayes_grid_search(spark: SparkSession, root: str, max_features: tuple[int, .
     stops = read_table(spark, root, "word_forms").where("stop_word").select(F.col("form").alias("term"))
     results = []
     for stop_words, counts in ((True, every), (False, every.join(stops, "term", "left_anti"))):
-        for size in max_features:
+        for size in sorted(max_features):
             vocab = stored(tx.frequent_terms(counts, max_features=size), "comments")
+            width = vocab.count()
             rows = sp.all_sparse_rows(train.select(KEY, "fold", *LABELS), tx.weigh_terms(counts, vocab, n_train), KEY)
-            scored = sp.cross_validated_bayes(stored(rows, "comments"), KEY, LABELS, vocab.count(), folds, BAYES_SETTINGS)
+            scored = sp.cross_validated_bayes(stored(rows, "comments"), KEY, LABELS, width, folds, BAYES_SETTINGS)
             results.append(scored.withColumns({"max_features": F.lit(size), "stop_words": F.lit(stop_words)}))
+            if width < size:  # larger vocabularies hold the same terms, and equal scores go to the smaller
+                break
     scored = stored(reduce(DataFrame.unionByName, results), "comments")
     setting = ["max_features", "stop_words", "kind", "alpha"]
     auc = ev.curve_metrics(scored, ["target", *setting]).select("target", *setting, "roc_auc")

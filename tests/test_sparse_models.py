@@ -1,5 +1,6 @@
 """Neighbour votes and naive Bayes against plain calculations on made-up rows."""
 
+import inspect
 import math
 
 import numpy as np
@@ -54,3 +55,7 @@ def test_every_setting_is_judged_on_all_comments(spark, sf0001, monkeypatch):
     monkeypatch.setattr(sparse_models, "cross_validated_bayes", lambda rows, *rest: judged.append(rows.count()) or score(rows, *rest))
     comments.bayes_grid_search(spark, sf0001, max_features=(2,))
     assert judged == [comments.split(spark, sf0001).where("split = 'train'").count()] * 2
+
+
+def test_large_vocabularies_are_tried_by_default():
+    assert {1000, 3000, 4000, 6000, 10_000} <= set(inspect.signature(comments.bayes_grid_search).parameters["max_features"].default)
