@@ -56,6 +56,11 @@ def sentence_tokens(c: Column) -> Column:
     return F.regexp_extract_all(F.lower(c), F.lit(r"[a-z0-9']+"), 0)
 
 
+def trimmed(c: Column) -> Column:
+    """Without white space of any kind at either end."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def normalize_tag(c: Column) -> Column:
     """Trim white space, drop one leading '#', lower-case."""
-    return F.lower(F.regexp_replace(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""), r"^#", ""))
+    return F.lower(F.regexp_replace(trimmed(c), r"^#", ""))

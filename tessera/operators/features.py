@@ -104,15 +104,19 @@ def one_hot_entries(prepared: DataFrame, dictionary: DataFrame, numeric: list[st
 
 
 def entry_scales(entries: DataFrame, copies: DataFrame, n_rows: int, key: str = "impression_id") -> DataFrame:
-    """Sample standard deviation of each component over all delivered rows (absent = 0)."""
+    """Sample standard deviation of each component over all delivered rows (absent = 0).
+
+    A component with one value in all rows has exactly 0, whatever rounding does to its sums.
+    """
     w = entries.join(copies, key)
     s = w.groupBy("idx").agg(
         F.sum(F.col("value") * F.col("copies")).alias("s1"),
         F.sum(F.col("value") * F.col("value") * F.col("copies")).alias("s2"),
+        ((F.min("value") == F.max("value")) & (F.sum("copies") == n_rows)).alias("constant"),
     )
     n = float(n_rows)
     var = (F.col("s2") - F.col("s1") * F.col("s1") / n) / (n - 1.0)
-    return s.select("idx", F.sqrt(F.greatest(var, F.lit(0.0))).alias("scale"))
+    return s.select("idx", F.when(F.col("constant"), 0.0).otherwise(F.sqrt(F.greatest(var, F.lit(0.0)))).alias("scale"))
 
 
 def collapse_rare(df: DataFrame, categorical: list[str], freq: float, keep: list[str]) -> DataFrame:

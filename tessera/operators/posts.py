@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.posts import decode_post, post_time
+from tessera.functions.posts import decode_post, is_delete_notice, post_time
 from tessera.functions.text import ascii_only, normalize_tag, sentence_tokens, sentences, unicode_word_split
 
 POST_COLUMNS = ["id", "created_at", "lang", "text", "user_id", "screen_name", "hashtags", "geo", "arrived_at"]
@@ -22,8 +22,8 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     Delete notices, non-objects, malformed JSON and objects without a numeric
     id are dropped; copies of a post are kept (one row per message).
     """
-    p = raw.select("msg_offset", "arrived_at", decode_post(F.col("value")).alias("p")).where(
-        F.col("p").isNotNull() & F.col("p.id").isNotNull() & F.col("p.delete").isNull()
+    p = raw.where(~is_delete_notice(F.col("value"))).select("msg_offset", "arrived_at", decode_post(F.col("value")).alias("p")).where(
+        F.col("p").isNotNull() & F.col("p.id").isNotNull()
     )
     return p.select(
         "msg_offset",

@@ -232,7 +232,7 @@ def mlp(spark: SparkSession, root: str) -> DataFrame:
     return _model_job(spark, root, "mlp").where(F.col("split") == "test").select(KEY, "target", "score", "prediction")
 
 
-def nearest_neighbours(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
+def nearest_neighbours(spark: SparkSession, root: str, k: int = 100, seed: int = 42) -> DataFrame:
     """Vote of the k most similar training comments per label, for every test comment.
 
     The search is exact over all training comments, so its work grows with

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import normalize_tag
 from tessera.operators import evaluation, experiments, features, ordering, sampling, telemetry
 from tessera.operators import posts as post_operators
+from tessera.operators import text as text_operators
 from tessera.sources.tables import POST_STREAM
 from tessera.streaming import posts
 
@@ -101,3 +102,55 @@ def test_welch_test_stands_when_one_arm_is_constant(spark):
     assert abs(found["all", "welch"].statistic - 1) < 1e-12 and found["all", "welch"].df == 1
     constant = experiments.t_tests(spark.createDataFrame([(1, 0, 1), (0, 0, 1)], "treat int, v int, complier int"), "v").collect()
     assert all(r.statistic is None and r.df is None for r in constant)
+
+
+def test_words_for_numbers_make_a_monitoring_file_unusable(spark):
+    rows = [("spark", ["1"] * 12), ("a", ["1"] * 8 + ["nan"] * 4), ("b", ["1"] * 11 + ["1e30"]), ("c", ["inf"] + ["1"] * 11), ("d", ["1"] * 11), ("e", ["1.5"] * 8 + [" 2e3 "] * 4)]
+    files = [(f"/mon/{name}/n/1538395200000", f"{telemetry.HEADER}\n{','.join(fields)}") for name, fields in rows]
+    files.append((f"/mon/f/n/{'9' * 18}", files[0][1]))
+    found = telemetry.samples(spark.createDataFrame(files, "file_path string, content string")).collect()
+    assert {r.group: r.free for r in found} == {"spark": 1, "e": 2000}
+
+
+def test_a_constant_component_has_no_spread(spark):
+    entries = spark.createDataFrame([(i, 0, 0.7) for i in range(997)] + [(1, 1, 0.7)], "impression_id long, idx int, value double")
+    copies = spark.createDataFrame([(i, 1 + i % 2) for i in range(997)], "impression_id long, copies long")
+    scales = {r.idx: r.scale for r in features.entry_scales(entries, copies, 997 + 498).collect()}
+    assert scales[0] == 0 and scales[1] > 0
+
+
+def test_objects_with_a_delete_key_are_no_posts(spark):
+    raw = [json.dumps({"id": 1, "delete": None}), json.dumps({"id": 2, "text": "delete"}), json.dumps(json.dumps({"id": 3, "delete": {}})), json.dumps({"id": 4, "user": {"delete": 1}})]
+    rows = spark.createDataFrame([(i, dt.datetime(2018, 10, 1), v) for i, v in enumerate(raw)], POST_STREAM)
+    assert sorted(r.id for r in post_operators.decode_messages(rows).collect()) == [2, 4]
+
+
+def test_list_terms_lose_all_white_space_around_them(spark):
+    tokens = spark.createDataFrame([("a", ["bad", "word"])], "comment_id string, tokens array<string>")
+    lists = spark.createDataFrame([("swear", "\tBad\r\n"), ("swear", "bad"), ("threat", " ")], "list_name string, term string")
+    assert [tuple(r) for r in text_operators.lexicon_hits(tokens, lists).collect()] == [("a", "swear", 1)]
+
+
+def test_outcomes_of_hand_made_subjects(spark):
+    day = lambda k: dt.datetime(2018, 11, k, 12)
+    sends = [("a", 1, "Split A\t", True, day(6), False, None)] * 2 + [("a", 2, "Split A", None, day(20), False, None), ("b", 1, "Split B", False, day(6), True, ""), ("c", 2, "Split A", True, day(20), False, None)]
+    gifts = [("a", 2, day(25).date(), 5.0), ("a", 2, day(21).date(), None), ("a", 3, day(7).date(), 1.5), ("c", 2, day(21).date(), 9.0)]
+    sends = spark.createDataFrame(sends, "supporter_id string, wave int, split_name string, opened boolean, time_sent timestamp, unsubscribed boolean, bounce_category string")
+    rows = {r.supporter_id: r for r in experiments.campaign_outcomes(sends, spark.createDataFrame(gifts, "supporter_id string, wave int, conversion_date date, amount double")).collect()}
+    assert set(rows) == {"a", "b"}
+    a, b = rows["a"], rows["b"]
+    assert (a.split_name, a.treat, a.opened_w1, a.opened_w2, a.opened_w3) == ("Split A", 1, 1, None, None)
+    assert (a.donated_w1, a.donated_w2, a.donated_w3, a.amount_w2, a.total_amount) == (0, 1, 1, 5.0, 6.5)
+    assert (a.donation_date, a.days_to_donation, a.donated_any) == (day(21).date(), 15, 1)
+    assert (a.opened_reminders, a.opened_all, a.opened_any, a.complier) == (None, None, 1, 1)
+    assert (b.treat, b.opened_any, b.complier, b.donated_any, b.donation_date, b.total_amount) == (0, 0, 0, 0, None, 0.0)
+
+
+def test_fleet_use_of_hand_made_samples(spark):
+    at = lambda s: dt.datetime(2018, 10, 1, 11, 59, s)
+    rows = [("g", "n1", at(0), 80.0, 100, 1024), ("g", "n1", at(3), 60.0, 300, 1024), ("g", "n2", at(3), 100.0, 1024, 2048)]
+    samples = spark.createDataFrame(rows, "group string, node string, time timestamp, id double, free long, tot long")
+    found = {r.node: r for r in telemetry.rollup(samples, F.lit("2018-10-01 12:00:00").cast("timestamp")).collect()}
+    assert (found["n1"].cpu_pct, found["n1"].free_mib, found["n1"].seconds_since, found["n1"].n_samples) == (30.0, 300 / 1024, 57.0, 2)
+    assert abs(found["n1"].mem_pct - 100 * (1 - 400 / 2048)) < 1e-9
+    assert (found[None].cpu_pct, found[None].free_mib, found[None].tot_mib, found[None].n_samples) == (20.0, 1324 / 1024, 3.0, 3)
