@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import evaluation as ev
+from tessera.operators import joint_network as jn
 from tessera.operators import profile as pr
 from tessera.operators import sampling as sa
 from tessera.operators import sparse_models as sp
@@ -222,33 +223,77 @@ def logistic_models(spark: SparkSession, root: str) -> DataFrame:
     return _model_job(spark, root, "logistic").where(F.col("split") == "test").select(KEY, "target", "score", "prediction")
 
 
-def naive_bayes(spark: SparkSession, root: str, kind: str = "multinomial", alpha: float = 1.0) -> DataFrame:
-    return _model_job(spark, root, "naive_bayes", kind=kind, alpha=alpha).where(F.col("split") == "test").select(
-        KEY, "target", "score", "prediction"
-    )
+def naive_bayes(spark: SparkSession, root: str, kind: str = "multinomial", alpha: float | None = None) -> DataFrame:
+    """One naive Bayes model per label.
+
+    Unless ``alpha`` is given, each label's smoothing is the one with the best
+    ROC AUC in a cross-validation within the training comments.
+    """
+    chosen = dict.fromkeys(LABELS, alpha) if alpha else best_smoothing(spark, root, kind)
+    data = TextData(spark, root)
+    try:
+        source = data.binary if kind == "bernoulli" else data.weights
+        parts = [_fit_score(source, label, _estimator("naive_bayes", data.width, data.n_train, kind=kind, alpha=chosen[label])) for label in LABELS]
+        return stored(_predictions(parts).select(KEY, "target", "score", "prediction"), "comments")
+    finally:
+        data.release()
+
+
+def best_smoothing(spark: SparkSession, root: str, kind: str, alphas: tuple[float, ...] = (0.01, 0.1, 0.5, 1.0, 2.0, 10.0),
+                   folds: int = 3, seed: int = 42) -> dict[str, float]:
+    """The smoothing with the best cross-validated ROC AUC per label, the smaller of equal ones; 1.0 for labels of one class."""
+    train, _, vocab = sparse_comments(spark, root, seed)
+    fold = F.floor(sa.key_uniform(F.col(KEY), seed + 1) * folds).cast("int")
+    scored = sp.cross_validated_bayes(train.withColumn("fold", fold), KEY, LABELS, vocab.count(), folds, [(kind, a) for a in alphas])
+    auc = ev.curve_metrics(scored, ["target", "alpha"]).where("roc_auc is not null")
+    best = auc.groupBy("target").agg(F.min_by("alpha", F.struct(-F.col("roc_auc"), "alpha")).alias("alpha")).collect()  # one row a label
+    return dict.fromkeys(LABELS, 1.0) | {r.target: r.alpha for r in best}
 
 
 def mlp(spark: SparkSession, root: str) -> DataFrame:
     return _model_job(spark, root, "mlp").where(F.col("split") == "test").select(KEY, "target", "score", "prediction")
 
 
-def nearest_neighbours(spark: SparkSession, root: str, k: int = 100, seed: int = 42) -> DataFrame:
-    """Vote of the k most similar training comments per label, for every test comment.
+def joint_network(spark: SparkSession, root: str, steps: int = 60, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """One network with six outputs, fitted on training comments, scores every test comment.
 
-    The search is exact over all training comments, so its work grows with
-    test comments times training comments.
+    ``out_dir`` keeps the vocabulary, the network and a report per label.
     """
+    out_dir = out_dir or f"{job_dir(spark, 'comments', fresh=True)}/joint_network"
+    train, test, vocab = sparse_comments(spark, root, seed)
+    vocab.write.parquet(f"{out_dir}/vocabulary")
+    network = jn.fit(train, LABELS, vocab.count(), steps, seed=seed)
+    jn.save(spark, network, f"{out_dir}/network")
+    scores = stored(jn.score(test, network, KEY, LABELS), "comments")
+    truth = test.select(KEY, *LABELS).unpivot(KEY, LABELS, "target", "y")
+    scored = scores.withColumnRenamed("score", "p").join(truth, [KEY, "target"])
+    report = ev.classification_report(scored, ["target"]).join(ev.curve_metrics(scored, ["target"]).select("target", "roc_auc"), "target")
+    report.write.parquet(f"{out_dir}/report")
+    return scores.withColumn("prediction", F.when(F.col("score") > 0.5, 1).otherwise(0))
+
+
+def sparse_comments(spark: SparkSession, root: str, seed: int = 42) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Training and test comments as sparse TF-IDF rows with labels, and the vocabulary; terms come from training comments only."""
     df = sa.split_by_key(comments(spark, root), KEY, {"train": 0.7, "test": 0.3}, seed)
     train = stored(df.where("split = 'train'"), "comments")
-    counts = tx.term_counts(tx.tokenize(train))
-    vocab = stored(tx.frequent_terms(counts), "comments")
+    vocab = stored(tx.frequent_terms(tx.term_counts(tx.tokenize(train))), "comments")
     n_train = train.count()
 
     def rows(part: DataFrame) -> DataFrame:
         weighted = tx.weigh_terms(tx.term_counts(tx.tokenize(part)), vocab, n_train)
         return stored(sp.all_sparse_rows(part.select(KEY, *LABELS), weighted, KEY), "comments")
 
-    scores = sp.neighbour_scores(rows(df.where("split = 'test'")), rows(train), KEY, LABELS, k)
+    return rows(train), rows(df.where("split = 'test'")), vocab
+
+
+def nearest_neighbours(spark: SparkSession, root: str, k: int = 100, seed: int = 42) -> DataFrame:
+    """Vote of the k most similar training comments per label, for every test comment.
+
+    The search is exact over all training comments, so its work grows with
+    test comments times training comments.
+    """
+    train, test, _ = sparse_comments(spark, root, seed)
+    scores = sp.neighbour_scores(test, train, KEY, LABELS, k)
     return stored(scores.withColumn("prediction", F.when(F.col("score") > 0.5, 1).otherwise(0)), "comments")
 
 
