@@ -89,16 +89,16 @@ def category_dictionary(df: DataFrame, categorical: list[str], offset: int) -> D
 
 
 def one_hot_entries(prepared: DataFrame, dictionary: DataFrame, numeric: list[str], categorical: list[str],
-                    key: str = "impression_id") -> DataFrame:
+                    key: str = "impression_id", with_missing: bool = False) -> DataFrame:
     """Long-form sparse vectors: nonzero numerics at 0..k-1, 1.0 at each known category's idx.
 
-    Missing categories, often most of a column, never enter the join.
+    Missing categories, often most of a column, only enter the join if they count as a category.
     """
     rows = prepared.dropDuplicates([key])
     nums = rows.select(
         key, F.inline(F.array(*[F.struct(F.lit(i).cast("long").alias("idx"), F.col(c).alias("value")) for i, c in enumerate(numeric)]))
     ).where(F.col("value").isNotNull() & (F.col("value") != 0.0))
-    cats = category_long(rows, categorical, len(numeric), [key]).where(F.col("value") != UNSPECIFIED)
+    cats = category_long(rows, categorical, len(numeric), [key]).where(F.lit(with_missing) | (F.col("value") != UNSPECIFIED))
     hits = cats.join(dictionary.select("feature_id", "value", "idx"), ["feature_id", "value"])
     return nums.unionByName(hits.select(key, "idx", F.lit(1.0).alias("value")))
 

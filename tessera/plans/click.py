@@ -12,16 +12,13 @@ import hashlib
 import os
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import evaluation as ev
 from tessera.operators import features as fe
+from tessera.operators import l1_logistic as l1
 from tessera.operators import profile as pr
 from tessera.operators import regression as rg
 from tessera.operators import sampling as sa
@@ -134,11 +131,15 @@ def feature_vectors(spark: SparkSession, root: str, out_dir: str | None = None)
     """Scale one-hot entries by each component's deviation (no centring) and store them."""
     out_dir = out_dir or f"{job_dir(spark, 'click', fresh=True)}/vectors"
     df = clicks(spark, root)
-    dictionary = fe.category_dictionary(df, CAT, len(NUM))
-    dictionary.write.mode("overwrite").parquet(f"{out_dir}/dictionary")
+    return _write_vectors(df, df, fe.column_means(df, NUM), out_dir)
+
+
+def _write_vectors(df: DataFrame, categories: DataFrame, means: dict, out_dir: str, with_missing: bool = False) -> DataFrame:
+    """Dictionary of the given categories, the deviations of all components, and the scaled vectors of ``df``."""
+    spark = df.sparkSession
+    fe.category_dictionary(categories, CAT, len(NUM)).write.mode("overwrite").parquet(f"{out_dir}/dictionary")
     dictionary = spark.read.parquet(f"{out_dir}/dictionary")
-    prepared = fe.impute(df, fe.column_means(df, NUM), CAT)
-    entries = fe.one_hot_entries(prepared, dictionary, NUM, CAT)
+    entries = fe.one_hot_entries(fe.impute(df, means, CAT), dictionary, NUM, CAT, with_missing=with_missing)
     entries.write.mode("overwrite").parquet(f"{out_dir}/entries")
     entries = spark.read.parquet(f"{out_dir}/entries")
     copies = df.groupBy(KEY).agg(F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"))
@@ -153,6 +154,26 @@ def feature_vectors(spark: SparkSession, root: str, out_dir: str | None = None)
     return spark.read.parquet(f"{out_dir}/features")
 
 
+def _fit_features(df: DataFrame, vectors: DataFrame, out_dir: str, penalty: float) -> tuple[float | None, DataFrame]:
+    """Bias (None if all labels are equal) and the features with a weight: idx, column_name, value, scale, weight."""
+    spark = df.sparkSession
+    fitted = l1.fit(l1.packed_rows(df.select(KEY, "label").dropDuplicates([KEY]), vectors, KEY), penalty)
+    pairs = list(zip(fitted.idx.tolist(), fitted.weights.tolist(), strict=True)) if fitted else []
+    weights = spark.createDataFrame(pairs, "idx long, weight double")
+    numeric = spark.createDataFrame([(i, c, None) for i, c in enumerate(NUM)], "idx long, column_name string, value string")
+    names = numeric.unionByName(spark.read.parquet(f"{out_dir}/dictionary").select("idx", "column_name", "value"))
+    known = names.join(F.broadcast(weights), "idx").join(spark.read.parquet(f"{out_dir}/scales"), "idx")
+    return fitted and fitted.bias, known.select("idx", "column_name", "value", "scale", "weight")
+
+
+def selected_features(spark: SparkSession, root: str, penalty: float = 0.05, least: float = 0.01, out_dir: str | None = None) -> DataFrame:
+    """Features that keep a weight under an L1 penalty, for narrower models; written to ``out_dir``."""
+    out_dir = out_dir or f"{job_dir(spark, 'click', fresh=True)}/selected"
+    _, features = _fit_features(clicks(spark, root), feature_vectors(spark, root, out_dir), out_dir, penalty)
+    features.where(F.abs("weight") > least).select("idx", "column_name", "value", "weight").write.parquet(f"{out_dir}/selected")
+    return spark.read.parquet(f"{out_dir}/selected")
+
+
 def collapse_rare(spark: SparkSession, root: str, freq: float = 10) -> DataFrame:
     return fe.collapse_rare(clicks(spark, root), CAT, freq, [KEY, "label"])
 
@@ -286,25 +307,6 @@ def logit_curve(spark: SparkSession, root: str, column: str = "int_1", bins: int
     )
 
 
-def _click_pipeline(reg: float) -> Pipeline:
-    idx = [f"{c}_idx" for c in CAT]
-    oh = [f"{c}_vec" for c in CAT]
-    stages = [
-        StringIndexer(inputCols=CAT, outputCols=idx, handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=idx, outputCols=oh, dropLast=False, handleInvalid="keep"),
-        VectorAssembler(inputCols=NUM + oh, outputCol="raw", handleInvalid="keep"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=1.0,
-                           standardization=False, maxIter=100),
-    ]
-    return Pipeline(stages=stages)
-
-
-def _encode_input(df: DataFrame, means: dict) -> DataFrame:
-    filled = fe.impute(df, means, CAT)
-    return filled.withColumn("label", F.col("label").cast("double"))
-
-
 def model_address(spark: SparkSession, root: str) -> str:
     """Where the click model of a folder of tables is kept; the same in every application."""
     return f"{job_dir(spark, 'click')}/model-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
@@ -330,17 +332,19 @@ def model_training(spark: SparkSession, root: str, reg: float = 0.05, threshold:
     labelled = sa.split_by_key(df, KEY, {"train": 0.75, "test": 0.25}, seed)
     train = labelled.where(F.col("split") == "train")
     means = fe.column_means(train, NUM)
-    spark.createDataFrame([(c, means[c]) for c in NUM], "column_name string, mean double").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/means")
-    model = _click_pipeline(reg).fit(_encode_input(train, means))
-    model.write().overwrite().save(f"{out_dir}/pipeline")
-    scored = _score(model, _encode_input(labelled, means), threshold)
+    base_rate = train.agg(F.avg("label")).first()[0]
+    vectors = _write_vectors(train, fe.impute(train, means, CAT), means, f"{out_dir}/vectors", with_missing=True)
+    bias, features = _fit_features(train, vectors, f"{out_dir}/vectors", reg)
+    if bias is None:  # one class only: its share for every row
+        bias = 40.0 if base_rate else -40.0
+    numbers = [("bias", float(bias)), *((c, means[c]) for c in NUM)]
+    spark.createDataFrame(numbers, "name string, value double").coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/numbers")
+    features.write.mode("overwrite").parquet(f"{out_dir}/weights")
+    scored = _score(spark, out_dir, labelled, threshold)
     scored = stored(scored.select(KEY, "split", "label", "probability", "prediction"), "click-scores")
     scored.where(F.col("split") == "test").select(KEY, "label", "probability", "prediction").write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/test_scores")
-    base_rate = train.agg(F.avg("label")).first()[0]
     long = scored.select("split", F.col("label").cast("int").alias("y"), F.col("probability").alias("p"), "prediction")
     ll = ev.log_loss(long, ["split"])
     cm = ev.curve_metrics(long, ["split"]).select("split", "roc_auc")
@@ -354,12 +358,20 @@ def model_training(spark: SparkSession, root: str, reg: float = 0.05, threshold:
     )
 
 
-def _score(model: PipelineModel, df: DataFrame, threshold: float) -> DataFrame:
-    out = model.transform(df)
-    prob = vector_to_array("probability")[1]
-    return out.withColumn("probability", prob).withColumn(
-        "prediction", F.when(F.col("probability") > threshold, 1).otherwise(0)
-    )
+def _score(spark: SparkSession, model_dir: str, df: DataFrame, threshold: float) -> DataFrame:
+    """Add probability and prediction by a saved model; categories without a weight count nothing."""
+    numbers = {r["name"]: r["value"] for r in spark.read.parquet(f"{model_dir}/numbers").collect()}  # 14 rows
+    weights = spark.read.parquet(f"{model_dir}/weights").collect()  # what the L1 penalty kept
+    filled = fe.impute(df, numbers, CAT)
+    logit = F.lit(numbers["bias"])
+    for c in NUM:
+        logit += sum((F.coalesce(c, F.lit(0.0)) * F.lit(r["weight"] / r["scale"]) for r in weights if r["column_name"] == c), F.lit(0.0))
+    for c in CAT:
+        known = [F.lit(x) for r in weights if r["column_name"] == c for x in (r["value"], r["weight"] / r["scale"])]
+        if known:
+            logit += F.coalesce(F.try_element_at(F.create_map(*known), F.col(c)), F.lit(0.0))
+    probability = 1 / (1 + F.exp(-logit))
+    return filled.withColumn("probability", probability).withColumn("prediction", F.when(F.col("probability") > threshold, 1).otherwise(0))
 
 
 def batch_scoring(spark: SparkSession, root: str, threshold: float = 0.6, model_dir: str | None = None,
@@ -370,12 +382,10 @@ def batch_scoring(spark: SparkSession, root: str, threshold: float = 0.6, model_
     """
     model_dir = model_dir or model_address(spark, root)
     out_dir = out_dir or f"{job_dir(spark, 'click', fresh=True)}/scored"
-    path = f"{model_dir}/pipeline"
+    path = f"{model_dir}/weights"
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no click model at {path}; run model_training first")
-    model = PipelineModel.load(path)
-    means = {r["column_name"]: r["mean"] for r in spark.read.parquet(f"{model_dir}/means").collect()}  # 13 rows
-    scored = _score(model, _encode_input(clicks(spark, root), means), threshold)
+    scored = _score(spark, model_dir, clicks(spark, root), threshold)
     out = scored.select(KEY, "probability", F.col("prediction").cast("int").alias("prediction"))
     out.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
