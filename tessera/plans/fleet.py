@@ -48,19 +48,20 @@ def rolling_utilization_batch(spark: SparkSession, root: str) -> DataFrame:
     return te.window_usage(te.window_sums(te.samples(read_table(spark, root, "metric_files"))))
 
 
+WINDOW_SUMS = ["window_start", "window_end", "group", "node"], ["n", "sum_id", "sum_free", "sum_tot"]
+
+
 def stream_rolling_utilization(spark: SparkSession, root: str, width: str = "30 minutes",
-                               slide: str = "1 minute") -> DataFrame:
-    """Stream the monitoring files; per-node window sums are upserted, group rows derived on read."""
-    out = job_dir(spark, "stream_rolling_utilization", fresh=True)
+                               slide: str = "1 minute", out_dir: str | None = None) -> DataFrame:
+    """Stream the monitoring files; each micro-batch writes its own window sums, which readers add up.
+
+    The stream keeps no state, so it can run for years, and a sample counts
+    however late it arrives.  Group rows are derived on read.
+    """
+    out = out_dir or job_dir(spark, "stream_rolling_utilization", fresh=True)
+    table = sinks.SliceTable(f"{out}/node_sums", merge=sinks.sum_by(*WINDOW_SUMS))
+    write = lambda batch, batch_id: table.write(te.window_sums(te.samples(batch), width, slide), batch_id)
     files = stream_table(spark, root, "metric_files")
-    sums = te.window_sums(te.samples(files), width, slide)
-    q = (
-        sums.writeStream.outputMode("update")
-        .foreachBatch(sinks.batch_slice_writer(f"{out}/node_sums"))
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    node_sums = sinks.read_latest(spark, f"{out}/node_sums", ["window_start", "group", "node"])
-    return te.window_usage(node_sums)
+    query = files.writeStream.foreachBatch(write).option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    return te.window_usage(sinks.read_sums(spark, f"{out}/node_sums", *WINDOW_SUMS))
