@@ -1,11 +1,12 @@
-"""Register source tables for ad hoc SQL and describe them."""
+"""Register source and result tables for ad hoc SQL and describe them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import table_path
+from tessera.session import job_dir, table_path
+from tessera.streaming import posts as feed
 
 SOURCE_TABLES = [
     "click_log", "post_stream", "concept_tags", "sentiment_lexicon", "word_lists", "comments",
@@ -26,6 +27,56 @@ def register_tables(spark: SparkSession, root: str, names: list[str] | None = No
     return names
 
 
+def publish_results(spark: SparkSession, results: dict[str, DataFrame]) -> list[str]:
+    """Write results and register them by name, in place of earlier ones of that name.
+
+    A table shows the rows as they stand; publish again to show later ones.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+    for name, rows in results.items():
+        path = f"{job_dir(spark, 'published', fresh=True)}/{name}"
+        rows.write.parquet(path)
+        spark.sql(f"DROP TABLE IF EXISTS {DATABASE}.{name}")
+        spark.sql(f"CREATE TABLE {DATABASE}.{name} USING parquet LOCATION '{path}'")
+    return list(results)
+
+
+def publish_feed_results(spark: SparkSession, root: str, out_dir: str | None = None) -> list[str]:
+    """Run the feed's jobs over what has landed and register their tables: sentiment, hashtag, summary and tweets."""
+    out_dir = out_dir or job_dir(spark, "feed-results", fresh=True)
+    feed.sentiment_details(spark, root, root, f"{out_dir}/details")
+    feed.concept_sentiment(spark, root, root, f"{out_dir}/concepts")
+    feed.archive(spark, root, f"{out_dir}/archive")
+    return publish_results(
+        spark,
+        {
+            "sentiment": feed.read_details(spark, f"{out_dir}/details"),
+            "hashtag": feed.read_post_hashtags(spark, f"{out_dir}/details"),
+            "summary": feed.read_concept_sentiment(spark, f"{out_dir}/concepts"),
+            "tweets": feed.read_archive(spark, f"{out_dir}/archive"),
+        },
+    )
+
+
+# How people feel about each hashtag, from the registered tables.
+HASHTAG_SENTIMENT_SQL = """
+SELECT hashtag,
+       count(*) AS n_posts,
+       sum(sentiment) AS sentiment,
+       sum(sentiment) / count(*) AS mean_sentiment,
+       count_if(sentiment > 0) AS n_positive,
+       count_if(sentiment < 0) AS n_negative
+FROM {database}.hashtag JOIN {database}.sentiment USING (tweet_id)
+GROUP BY hashtag
+"""
+
+
+def hashtag_sentiment_report(spark: SparkSession, root: str) -> DataFrame:
+    """Posts of each hashtag and their sentiment, answered in SQL from the feed's result tables."""
+    publish_feed_results(spark, root)
+    return spark.sql(HASHTAG_SENTIMENT_SQL.format(database=DATABASE))
+
+
 def drop_tables(spark: SparkSession, names: list[str]) -> None:
     for name in names:
         spark.sql(f"DROP TABLE IF EXISTS {DATABASE}.{name}")

@@ -127,6 +127,21 @@ def standardize(spark: SparkSession, root: str) -> DataFrame:
     return prepared.dropDuplicates([KEY]).select(KEY, "label", *cols)
 
 
+def minmax_scale(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Mean-filled numerics from 0 (a column's least value) to 1 (its largest), one row per distinct id.
+
+    A constant or empty column is null.  The limits are written to
+    ``out_dir``, for scaling new data the same way.
+    """
+    out_dir = out_dir or f"{job_dir(spark, 'click', fresh=True)}/minmax"
+    prepared = _prepared(spark, root)
+    ends = prepared.agg(*[f(c).alias(f"{f.__name__}_{c}") for c in NUM for f in (F.min, F.max)]).first()
+    limits = [(c, ends[f"min_{c}"], ends[f"max_{c}"]) for c in NUM]
+    spark.createDataFrame(limits, "column_name string, least double, largest double").coalesce(1).write.parquet(f"{out_dir}/limits")
+    scaled = [((F.col(c) - low) / (high - low)).alias(c) if low != high else F.lit(None).cast("double").alias(c) for c, low, high in limits]
+    return prepared.dropDuplicates([KEY]).select(KEY, "label", *scaled)
+
+
 def feature_vectors(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Scale one-hot entries by each component's deviation (no centring) and store them."""
     out_dir = out_dir or f"{job_dir(spark, 'click', fresh=True)}/vectors"
