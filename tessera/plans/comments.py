@@ -17,8 +17,8 @@ from pyspark.ml.classification import (
     NaiveBayes,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.mllib.linalg import Vectors as MLlibVectors
 from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,7 +124,7 @@ def lsa(spark: SparkSession, root: str, k: int = 20, n_terms: int = 10) -> DataF
     vocab_rows = vocab.orderBy("idx").collect()  # at most max_features rows
     vecs = tx.tfidf_vectors(toks, vocab_rows, df.count())
     width = len(vocab_rows)
-    rows = vecs.select("features").rdd.map(lambda r: MLlibVectors.fromML(r["features"])).persist()
+    rows = MLUtils.convertVectorColumnsFromML(vecs.select("features"), "features").persist()
     mat = RowMatrix(rows, numCols=width) if width else None
     if not width:
         return spark.createDataFrame([], LSA_SCHEMA)

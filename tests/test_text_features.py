@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,3 +36,11 @@ def test_preparation_drops_stop_words_and_takes_one_lemma(spark, tmp_path):
     assert found.select("comment_id").distinct().count() == 40
     assert all(abs(r.s - 1) < 1e-9 for r in found.groupBy("comment_id").agg(F.sum(F.col("weight") ** 2).alias("s")).collect())
     assert {r.split for r in found.select("split").distinct().collect()} == {"train", "test"}
+
+
+def test_singular_values_equal_a_dense_decomposition(spark, sf001):
+    found = {r.component: r for r in comments.lsa(spark, sf001, k=6, n_terms=5).collect()}
+    weights = comments.tfidf(spark, sf001).toPandas().pivot(index="comment_id", columns="term", values="weight").fillna(0.0)
+    _, values, loadings = np.linalg.svd(weights.to_numpy(), full_matrices=False)
+    assert [found[c + 1].singular_value for c in range(6)] == pytest.approx(values[:6].tolist(), rel=1e-6)
+    assert found[1].top_terms[0] == weights.columns[abs(loadings[0]).argmax()]
