@@ -88,11 +88,10 @@ def build(points: np.ndarray, ids: np.ndarray) -> CoverTree:
     return CoverTree(points[order], ids[order], root)
 
 
-def to_matrix(column: pa.ListArray) -> np.ndarray:
-    """Vectors as rows of doubles; shorter ones are filled with zeros."""
+def to_matrix(column: pa.ListArray, width: int) -> np.ndarray:
+    """Vectors as rows of ``width`` doubles; shorter ones are filled with zeros."""
     values, ends = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64), column.offsets.to_numpy()
     n = np.diff(ends)
-    width = int(n.max()) if len(n) else 0
     if (n == width).all():
         return values.reshape(len(n), width)
     out = np.zeros((len(n), width))
@@ -106,7 +105,7 @@ def usable(embedding: str | Column) -> Column:
     return F.coalesce(F.forall(embedding, finite) & (F.size(embedding) > 0), F.lit(False))
 
 
-def _pivots(vectors: DataFrame, prepare: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _pivots(vectors: DataFrame, width: int, prepare: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """A sample of at most SAMPLE prepared vectors, and up to PIVOTS of them, each the farthest from those before.
 
     The first k pivots therefore cover the sample by a radius that falls with
@@ -115,7 +114,7 @@ def _pivots(vectors: DataFrame, prepare: Callable[[np.ndarray], np.ndarray]) ->
     sample = hash_sample(vectors.select("vec_id", "embedding"), "vec_id", SAMPLE).toArrow().combine_chunks().sort_by("vec_id")
     if not sample.num_rows:
         return np.empty((0, 0)), np.empty(0, np.int64)
-    points = prepare(to_matrix(sample.column("embedding").combine_chunks()))
+    points = prepare(to_matrix(sample.column("embedding").combine_chunks(), width))
     chosen, away = [0], distances(points, points[0])
     while len(chosen) < min(PIVOTS, len(points)) and away.max() > 0:
         chosen.append(int(away.argmax()))
@@ -134,20 +133,20 @@ def tree_blocks(vectors: DataFrame, prepare: Callable[[np.ndarray], np.ndarray],
     Returns part, block, n, center, radius and the pickled ``tree``.
     """
     spark = vectors.sparkSession
-    sample, chosen = _pivots(vectors, prepare)
+    width = vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
+    sample, chosen = _pivots(vectors, width, prepare)
     shared = spark.sparkContext.broadcast(sample[chosen])  # PIVOTS vectors at most
 
     def deal(batches):
         pivots = shared.value
         for batch in batches:
-            points = prepare(to_matrix(batch.column(2)))
-            width = min(points.shape[1], pivots.shape[1])
-            away = np.square(pivots).sum(1)[None] - 2 * points[:, :width] @ pivots[:, :width].T
+            points = prepare(to_matrix(batch.column(2), width))
+            away = np.square(pivots).sum(1)[None] - 2 * points @ pivots.T
             away[np.arange(len(pivots))[None] >= np.maximum(1, batch.column(3).to_numpy())[:, None]] = np.inf
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(2), pa.array(away.argmin(1).astype(np.int32))], ["part", "vec_id", "embedding", "cell"])
 
     def plant(table: pa.Table) -> pa.Table:
-        tree = build(prepare(to_matrix(table.column("embedding").combine_chunks())), table.column("vec_id").to_numpy())
+        tree = build(prepare(to_matrix(table.column("embedding").combine_chunks(), width)), table.column("vec_id").to_numpy())
         root = tree.root
         name = "-".join(str(table.column(c)[0]) for c in ("cell", "slice"))
         return pa.table(

@@ -6,9 +6,9 @@ document.  So each document's blocks are the index, and every rolling block of
 words is a probe:
 
 1. Blocks and probes meet by hash.  Only positions around a hit go on.
-2. The full windows around hits meet by a 64-bit hash, which tells whether a
-   document before has the same one.  Runs of such windows are the maximal
-   repeats.
+2. The full windows around hits meet by one 64-bit hash and are equal if a
+   second one agrees, which tells whether a document before has the same one.
+   Runs of such windows are the maximal repeats.
 
 Documents are handled in groups along doc_id.  Hashes travel packed, one row
 for each pair of document group and hash range; answers are single bits or
@@ -63,11 +63,16 @@ class Group:
         stop = np.minimum(np.arange(len(hit)) + self.window - self.block + 1, len(hit))
         return (self.left >= self.window) & (sums[stop] > sums[:-1])
 
-    def windows(self, candidate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Starts of the candidate windows; their distinct hashes, the number of each, and the first document of each."""
+    def windows(self, candidate: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Starts of the candidate windows that stand for their hash; their distinct hashes, a second hash and the first document of each, and the number of each start's hash.
+
+        Windows whose second hash isn't that of the first with their hash are other ones, and left.
+        """
         at = np.flatnonzero(candidate)
         kinds, first, number = np.unique(sequence_hashes(self.words.hashes, self.window)[at], return_index=True, return_inverse=True)
-        return at, kinds, number, self.doc[at][first]
+        second = sequence_hashes(self.words.hashes, self.window, 1)[at]
+        same = second == second[first][number]
+        return at[same], kinds, second[first], self.doc[at][first], number[same]
 
 
 def ranges_of(hashes: np.ndarray, count: int) -> np.ndarray:
@@ -145,9 +150,10 @@ def _ask_windows(window: int, count: int):
         hit[at[fixed]] = _unpacked(hashes[fixed], count, _answers(answers, BLOCKS))
         hit[at[~fixed]] = _unpacked(hashes[~fixed], count, _answers(answers, PROBES))
         candidate = group.candidates(hit)
-        _, kinds, _, _ = group.windows(candidate)
+        _, kinds, second, _, _ = group.windows(candidate)
         ends = np.searchsorted(ranges_of(kinds, count), np.arange(count + 1))
-        rows = [(r, number, WINDOWS, kinds[ends[r] : ends[r + 1]].astype("<u8").tobytes()) for r in np.flatnonzero(np.diff(ends)).tolist()]
+        both = np.stack([kinds, second], 1).astype("<u8")
+        rows = [(r, number, WINDOWS, both[ends[r] : ends[r + 1]].tobytes()) for r in np.flatnonzero(np.diff(ends)).tolist()]
         # the choice of windows travels along, for the last step
         return _messages([*rows, (number % count, number, MASK, np.packbits(candidate).tobytes())])
 
@@ -159,11 +165,12 @@ def _answer_windows(table: pa.Table) -> pa.Table:
     kinds, docs, data = table.column("kind").to_numpy(), table.column("docs").to_numpy(), table.column("data").to_pylist()
     asked = np.flatnonzero(kinds == WINDOWS)
     asked = asked[np.argsort(docs[asked], kind="stable")]
-    own = [np.frombuffer(data[i], "<u8") for i in asked]
+    own = [np.frombuffer(data[i], "<u8").reshape(-1, 2) for i in asked]
     if own:
         group = np.repeat(docs[asked], [len(x) for x in own])
-        _, first, number = np.unique(np.concatenate(own), return_index=True, return_inverse=True)
-        before = group[first][number] < group
+        hashes, second = np.concatenate(own).T
+        _, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+        before = (group[first][number] < group) & (second[first][number] == second)
         ends = np.cumsum([0, *map(len, own)])
         for i, a, b in zip(asked, ends[:-1], ends[1:], strict=True):
             data[i] = np.packbits(before[a:b]).tobytes()
@@ -175,7 +182,7 @@ def _cut(window: int, count: int, names: list[str]):
         group = Group(table, window)
         table = table.take(pa.array(group.order))
         mask = next((np.frombuffer(d.as_py(), np.uint8) for k, d in zip(answers.column("kind"), answers.column("data"), strict=True) if k.as_py() == MASK), np.empty(0, np.uint8))
-        at, kinds, number, first = group.windows(np.unpackbits(mask)[: len(group.doc)].astype(bool))
+        at, kinds, _, first, number = group.windows(np.unpackbits(mask)[: len(group.doc)].astype(bool))
         earlier = _unpacked(kinds, count, _answers(answers, WINDOWS))
         repeated = at[earlier[number] | (first[number] < group.doc[at])]
         cover = np.zeros(len(group.doc) + 1, np.int64)

@@ -23,12 +23,21 @@ from tessera.session import table_path
 QUERY_BLOCK, DATA_BLOCK = 1024, 8192
 SAMPLE_SCORED = 2048
 SCALE = 64
-LARGEST = 2.0**21
+ROUNDING = 1e-12  # more than sums of doubles lose, in parts of their terms
+NONE = -np.iinfo(np.int64).max  # below every score, and still a number when negated
 
 
 def scaled(points: np.ndarray) -> np.ndarray:
-    """Whole numbers floor(SCALE * x), held within +-LARGEST so that products of up to 2,048 of them are exact doubles."""
-    return np.clip(np.floor(SCALE * points), -LARGEST, LARGEST)
+    """Whole numbers floor(SCALE * x), as doubles; beyond the square root of 2^62 / width, where products don't fit into a long, that limit."""
+    limit = np.floor(np.sqrt(2.0**62 / max(1, points.shape[1])))
+    return np.clip(np.floor(SCALE * points), -limit, limit)
+
+
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole numbers; doubles do where none passes 2^53."""
+    if np.abs(a).max() * np.abs(b).max() * a.shape[1] < 2.0**53:
+        return (a @ b.T).astype(np.int64)
+    return a.astype(np.int64) @ b.astype(np.int64).T
 
 
 def search(queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -37,18 +46,20 @@ def search(queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | Non
     A query never finds its own id.  Scores below a query's floor are left out.
     """
     n = len(queries.ids)
-    floor = np.full(n, -np.inf) if floors is None else floors.astype(float)
-    scores, ids = np.full((n, k), -np.inf), np.full((n, k), np.iinfo(np.int64).max)
+    floor = np.full(n, NONE) if floors is None else floors
+    scores, ids = np.full((n, k), NONE), np.full((n, k), np.iinfo(np.int64).max)
     size = lambda node: float(np.sqrt(np.square(node.center).sum()))
 
     def bound(p: Node, q: Node) -> float:
-        return float(p.center @ q.center) + p.radius * size(q) + q.radius * size(p) + p.radius * q.radius
+        one, other = size(p), size(q)
+        most = float(p.center @ q.center) + p.radius * other + q.radius * one + p.radius * q.radius
+        return most + ROUNDING * (one + p.radius) * (other + q.radius) + 1e-6
 
     todo = [(bound(queries.root, data.root), queries.root, data.root)]
     while todo:
         best, p, q = todo.pop()
         own = slice(p.start, p.stop)
-        if best * (1 + 1e-12) + 1e-6 < np.maximum(floor[own], scores[own, -1]).min():
+        if best < np.maximum(floor[own], scores[own, -1]).min():
             continue
         if p.children or q.children:
             split = p.children and (p.radius >= q.radius or not q.children)
@@ -57,8 +68,8 @@ def search(queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | Non
             continue
         for low in range(q.start, q.stop, 2048):
             there = slice(low, min(low + 2048, q.stop))
-            found = queries.points[own] @ data.points[there].T
-            found[queries.ids[own, None] == data.ids[None, there]] = -np.inf
+            found = products(queries.points[own], data.points[there])
+            found[queries.ids[own, None] == data.ids[None, there]] = NONE
             worst = np.maximum(floor[own], scores[own, -1])
             hit = np.flatnonzero((found >= worst[:, None]).any(1))
             if not len(hit):
@@ -73,7 +84,7 @@ def search(queries: CoverTree, data: CoverTree, k: int, floors: np.ndarray | Non
                     all_scores, all_ids = np.take_along_axis(all_scores, top, 1), np.take_along_axis(all_ids, top, 1)
             order = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
             scores[p.start + hit], ids[p.start + hit] = np.take_along_axis(all_scores, order, 1), np.take_along_axis(all_ids, order, 1)
-    row, column = np.nonzero((scores > -np.inf) & (scores >= floor[:, None]))
+    row, column = np.nonzero((scores > NONE) & (scores >= floor[:, None]))
     return row, ids[row, column], scores[row, column]
 
 
@@ -103,9 +114,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
                 own = pickle.loads(tree.as_py())
                 row, _, score = search(own, shared.value, k)
                 full = np.bincount(row, minlength=len(own.ids)) == k
-                lowest = np.full(len(own.ids), np.inf)
+                lowest = np.full(len(own.ids), np.iinfo(np.int64).max)
                 np.minimum.at(lowest, row, score)
-                lowest[~full] = -np.inf
+                lowest[~full] = NONE
                 yield pa.RecordBatch.from_arrays([pa.array([block.as_py()]), pa.array([lowest.tobytes()], pa.binary()), pa.array([float(lowest.min())])], ["q", "floors", "floor"])
 
     known = queries.select("block", "tree").mapInArrow(floors, "q string, floors binary, floor double")
@@ -113,6 +124,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     d = data.select(F.col("block").alias("d"), F.col("center").alias("cd"), F.col("radius").alias("rd"), F.col("tree").alias("tree_d"))
     size = lambda c: F.sqrt(product(c, c))
     bound = product("cq", "cd") + F.col("rq") * size("cd") + F.col("rd") * size("cq") + F.col("rq") * F.col("rd")
+    bound += ROUNDING * (size("cq") + F.col("rq")) * (size("cd") + F.col("rd"))
     # every block of the stated queries meets every block of data that its bound can't rule out
     pairs = q.select("q", "cq", "rq", "floor").crossJoin(d.select("d", "cd", "rd")).where(bound + 1e-3 >= F.col("floor")).select("q", "d")
     work = pairs.join(d.select("d", "tree_d"), "d").join(q.select("q", "tree_q", "floors"), "q").select("tree_q", "floors", "tree_d")
@@ -121,8 +133,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
         for batch in batches:
             for one, floor, other in zip(*batch.columns, strict=True):
                 own = pickle.loads(one.as_py())
-                row, ids, score = search(own, pickle.loads(other.as_py()), k, np.frombuffer(floor.as_py()))
-                yield pa.RecordBatch.from_arrays([pa.array(own.ids[row]), pa.array(ids), pa.array(score.astype(np.int64))], ["query_id", "vec_id", "score"])
+                row, ids, score = search(own, pickle.loads(other.as_py()), k, np.frombuffer(floor.as_py(), np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(own.ids[row]), pa.array(ids), pa.array(score)], ["query_id", "vec_id", "score"])
 
     found = work.mapInArrow(run, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

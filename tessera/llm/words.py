@@ -17,19 +17,10 @@ _random = np.random.Generator(np.random.PCG64(20181001))
 BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 LOWER_VALUES = BYTE_VALUES.copy()
 LOWER_VALUES[ord("A") : ord("Z") + 1] = BYTE_VALUES[ord("a") : ord("z") + 1]
-BASE = 0x9E3779B97F4A7C15
+PLACE = np.uint64(0x9E3779B97F4A7C15)
 PLACES = _random.integers(1, 2**63, 4096, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    factors = np.full(n, base, np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
-
-
-POWERS, INVERSES = _powers(BASE, 2 * SEGMENT), _powers(pow(BASE, -1, 1 << 64), 2 * SEGMENT)
-
-
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit hashes over all bits."""
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -56,28 +47,30 @@ class Words:
         self.hashes = self._hash(a, LOWER_VALUES if lower else BYTE_VALUES)
 
     def _hash(self, a: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """A polynomial over each word's bytes, from running sums over segments of the buffer."""
+        """The sum of one hash for each byte and its place in the word, over segments of the buffer."""
         out = np.empty(len(self.starts), np.uint64)
         k = 0
         while k < len(out):
             low = self.starts[k]
             end = max(k + 1, int(np.searchsorted(self.ends, low + SEGMENT, "right")))
-            s, e = self.starts[k:end] - low, self.ends[k:end] - low
-            n = int(e[-1])
-            powers, inverses = (POWERS, INVERSES) if n <= len(POWERS) else (_powers(BASE, n), _powers(pow(BASE, -1, 1 << 64), n))
-            sums = np.zeros(n + 1, np.uint64)
-            np.cumsum(values[a[low : low + n]] * powers[:n], out=sums[1:])
-            out[k:end] = (sums[e] - sums[s]) * inverses[s]
+            own = a[low : self.ends[end - 1]]
+            length = self.ends[k:end] - self.starts[k:end]
+            first = np.cumsum(length) - length
+            place = np.arange(first[-1] + length[-1]) - np.repeat(first, length)
+            out[k:end] = np.add.reduceat(mix(values[own[~SPACE[own]]] + place.astype(np.uint64) * PLACE), first)
             k = end
         return mix(out)
 
 
-def sequence_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
-    """Hash of the ``n`` words that start at each position; empty if there are fewer words."""
+def sequence_hashes(hashes: np.ndarray, n: int, kind: int = 0) -> np.ndarray:
+    """Hash of the ``n`` words that start at each position; empty if there are fewer words.
+
+    Each ``kind`` is a hash of its own, so that two of them tell apart what one would take for equal.
+    """
     count = len(hashes) - n + 1
     if count <= 0:
         return np.empty(0, np.uint64)
     out = np.full(count, n, np.uint64)
     for j in range(n):
-        out += hashes[j : j + count] * PLACES[j % len(PLACES)]
+        out += hashes[j : j + count] * PLACES[(j + kind * len(PLACES) // 2) % len(PLACES)]
     return mix(out)
