@@ -36,8 +36,8 @@ TREES, DEPTH = 16, 4
 # Element names and words of class, id and role attributes that mark surroundings of an article.
 AROUND = set(
     """ad ads advert advertisement aside banner breadcrumb breadcrumbs button captcha comment comments consent cookie
-    cookies copyright disclaimer dialog discussion disqus dropdown footer footnav form header hidden legal links login
-    masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo promotion reader
+    cookies copyright disclaimer dialog discussion disqus dropdown footer footnav form header hidden links login
+    masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo promotion
     recommended related replies reply respond search select share sharing sidebar signup social sponsor sponsored
     subscribe tags toolbar tracking widget""".split()
 )
@@ -57,11 +57,13 @@ CLOSES = {t: {"p"} for t in """address article aside blockquote div dl fieldset
     main nav ol p pre section table ul""".split()} | {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 HOLDERS = set("ul ol dl table body html article section div".split())
 
+# A quote only counts as one after an equals sign.  A tag or comment that never closes runs to the end of the page.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{'|'.join(RAW)})(?=[\s/>])[^>]*>|<[!?][^>]*>?|<(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.S | re.I,
+    rf"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?P<raw>{'|'.join(RAW)})(?=[\s/>])[^>]*+(?:>|\Z)|<[!?][^>]*+(?:>|\Z)
+    |<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<rest>(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)(?:>|\Z)""",
+    re.S | re.I | re.X,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMED = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[a-z]+")
 
 FEATURES = [
@@ -343,7 +345,8 @@ def variants(page: str, k: int) -> list[str]:
     ]
     before, after = "".join(extra[i] for i in range(6) if k >> i & 1), "".join(extra[i] for i in range(6) if not k >> i & 1)
     fuller = page.replace("<article", before + "<article", 1).replace("</article>", extra[k % 6] + "</article>" + after, 1)
-    return [page, fuller]
+    short = f"<h1>{some(12, 1)[:1]}</h1><table><tr><td>{k % 9 + 1}</td><td>{k % 7}</td></tr></table>"
+    return [page, fuller, re.sub(r"(<article[^>]*>)", lambda m: m[0] + short, page, count=1)]
 
 
 RENAMED = [("article", "div", "article", "post-content"), ("nav", "div", "nav", "menu"), ("footer", "div", "footer", "page-footer"), ("aside", "div", "aside", "sidebar")]
@@ -360,9 +363,13 @@ def _renamed(page: Nodes, k: int) -> Nodes:
     return Nodes(page.parent, page.end, names, page.text, page.linked)
 
 
-def fit(pages: DataFrame, rows: int = FIT_PAGES) -> BoostedTrees | None:
-    """Fit on those of a sample of ``rows`` pages that name their article; None if there is no such page."""
-    named = F.col("html").rlike("(?i)<article") & (F.length("html") < 100_000)
+def fit(pages: DataFrame, rows: int = FIT_PAGES, longest: int = 100_000) -> BoostedTrees | None:
+    """Fit on those of a sample of ``rows`` pages that name their article; None if there is no such page.
+
+    Pages of ``longest`` characters and more aren't learned from, which bounds
+    what the fit holds; text is extracted from pages of any length.
+    """
+    named = F.col("html").rlike("(?i)<article") & (F.length("html") < longest)
     sample = sorted(r.html for r in hash_sample(pages.select("page_id", "html"), "page_id", rows).where(named).collect())
     trees, truth = [], []
     for k, page in enumerate(sample):

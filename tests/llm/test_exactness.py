@@ -1,10 +1,12 @@
 """Cases in which hashes, rounding or unlike lengths could give wrong results; all rows are made up."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import near_duplicates, repeated_passages, vector_duplicates, vector_search
+from tessera.llm import near_duplicates, page_text, repeated_passages, vector_duplicates, vector_search
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +54,26 @@ def test_shorter_vectors_fill_blocks_of_their_own(spark):
     links = (unit @ unit.T >= 0.93).sum(1) - 1
     assert {r.vec_id: r.n_links for r in vector_duplicates.link_groups(table, 0.93, 40).collect()} == dict(enumerate(links.tolist()))
     assert vector_search.top_k(table, F.col("vec_id") % 20 == 0, 5).count() == 8 * 5
+
+
+def test_article_text_stays_whatever_its_names_or_length(spark, sf001):
+    model = page_text.fit(spark.read.parquet(f"{sf001}/pages.parquet"))
+    first, last = "First part, which is long enough to be read, really, by anyone.", "Last part with some more words in it, and a full stop."
+    parts = {
+        "<h1>T</h1><table><tr><td>1</td><td>2</td></tr></table>": "T\n1\n2",
+        '<div class="legal-text"><p>The contract was signed in 1990, and it held.</p></div>': "The contract was signed in 1990, and it held.",
+        '<p class="reader">A reader of books is a happy person, they say.</p>': "A reader of books is a happy person, they say.",
+        "<!-->Hello there<!-- no --->": "Hello there",
+        "<p class=it's>Hello</p>": "Hello",
+        "<p title=don't>Hello</p><p title=can't>World</p>": "Hello\nWorld",
+    }
+    menu = '<div class="menu"><ul><li><a href="/a">One</a></li><li><a href="/b">Two</a></li></ul></div>'
+    rows = [(k, f"<body>{menu}<article><p>{first}</p>{part}<p>{last}</p></article><footer>(c)</footer>") for k, part in enumerate(parts)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, html string"), model).collect()}
+    assert found == {k: f"{first}\n{text}\n{last}" for k, text in enumerate(parts.values())}
+
+
+def test_tags_that_never_close_take_linear_time():
+    begin = time.perf_counter()
+    assert [t for t in page_text.parse("<p>One</p>" + "<a " * 100_000).text if t] == ["One"]
+    assert time.perf_counter() - begin < 1
