@@ -1,6 +1,6 @@
 """Replace personal data by keyed pseudonyms of the same format.
 
-Card numbers, phone numbers, IP addresses and dates that pass their format's
+Card, phone and social security numbers, IP addresses and dates that pass their format's
 check are permuted within that format by a keyed Feistel network: equal values
 get equal pseudonyms in every document, different values never meet, and a
 holder of the key can turn them back.  Mail addresses and credentials, which
@@ -19,12 +19,14 @@ KEY_SETTING = "spark.tessera.pseudonyms.key"
 
 # Each form begins where no word character stands before it, and its parts are
 # bounded, so that a scan stays linear on texts without blanks.
-MAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}+"
-SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)\s{0,3}+[=:]\s{0,3}+[\"']?+"
+MAIL = r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]{1,64}+@[\p{L}\p{N}-]{1,63}+(?:\.[\p{L}\p{N}-]{1,63}+){1,8}+"
+# A bearer token has no sign before it; it is told from plain words by its length and a digit.
+SECRET_NAME = r"(?:(?i:password|passwd|secret|token|api_?key)\s{0,3}+[=:]\s{0,3}+[\"']?+|(?i:bearer) {1,3}+(?=\S{16})(?=\S{0,200}?\d))"
 # A credential goes up to its closing quote, or else to the next white space.
 SECRET = rf"(?<!\w){SECRET_NAME}(?:(?<=\")(?=[^\s\"])[^\r\n]*?(?<!\\)(?=\")|(?<=')(?=[^\s'])[^\r\n]*?(?<!\\)(?=')|\S{{8,}}+)"
 ACCESS_KEY = r"(?<!\w)A(?:KIA|SIA)[A-Z0-9]{16}(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
+SOCIAL_SECURITY = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}(?=[Tt]\d{2})|(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d))"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?+(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"
 # A short number may stand beside a card number; neither is ever taken for a part of the other.
@@ -33,7 +35,7 @@ GROUPED = r"\d{4}[ -]\d{6}[ -]\d{4,5}|\d{6}[ -]\d{13}|\d{4}[ -]\d{4}[ -]\d{5}|\d
 # Four or more groups of four digits, in which _cards looks for the numbers; the last may have three digits more.
 FOURS = rf"\d{{4}}(?:[ -]\d{{4}}){{3}}(?:[ -](?!(?:{GROUPED})(?!\d))\d{{4}}(?!\d)){{0,396}}{CARD_END}(?:[ -]\d{{3}}(?![\w-]|\W{{1,2}}\d))?+"
 CARD = rf"{CARD_BEGIN}(?:{FOURS}|(?:\d{{13,19}}|{GROUPED}){CARD_END})"
-ANY = "|".join([MAIL, SECRET, ACCESS_KEY, ADDRESS, DATE, CARD, PHONE])
+ANY = "|".join([MAIL, SECRET, ACCESS_KEY, ADDRESS, SOCIAL_SECURITY, DATE, CARD, PHONE])
 # A slashed date begins with the day, unless only the month can stand first.
 MONTH_FIRST = r"^\d{2}/(?:1[3-9]|[2-9]\d)/"
 DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{2}/(?:0\d|1[0-2])/": "dd/MM/yyyy", MONTH_FIRST: "MM/dd/yyyy", r"^\d{2}\.": "dd.MM.yyyy"}
@@ -145,6 +147,18 @@ def _phone(m: Column, key: str, inverse: bool) -> Column:
     return F.transform(F.array(new), lambda d: _refilled(m, d))[0]
 
 
+def _social_security(m: Column, key: str, inverse: bool) -> Column:
+    """Permute a social security number among all valid ones: permute again until no part is one that is never issued."""
+    digits = F.regexp_replace(m, "-", "")
+
+    def walk(acc: Column, i: Column) -> Column:
+        valid = ~acc.rlike("^(?:000|666|9)|^.{3}00|0000$")
+        return F.when((i > 1) & valid, acc).otherwise(permuted_digits(acc, "social", key, inverse))
+
+    new = F.aggregate(F.sequence(F.lit(1), F.lit(40)), digits, walk)
+    return F.transform(F.array(new), lambda d: _refilled(m, d))[0]
+
+
 def _address(m: Column, key: str, inverse: bool) -> Column:
     """Permute an IPv4 address among all addresses; unchanged if a part is over 255."""
     p = F.transform(F.split(m, r"\."), lambda x: x.cast("long"))
@@ -199,6 +213,7 @@ def pseudonym(m: Column, key: str, inverse: bool = False) -> Column:
         .when(m.contains("@"), m if inverse else mail)
         .when(whole(ACCESS_KEY), m if inverse else access_key)
         .when(whole(ADDRESS), _address(m, key, inverse))
+        .when(whole(SOCIAL_SECURITY), _social_security(m, key, inverse))
         .when(whole(DATE), _date(m, key, inverse))
         .when(whole(PHONE), _phone(m, key, inverse))
         .when(whole(FOURS), _cards(m, key, inverse))
@@ -209,17 +224,21 @@ def pseudonym(m: Column, key: str, inverse: bool = False) -> Column:
 def pseudonymize(df: DataFrame, key: str, text_col: str = "text", inverse: bool = False) -> DataFrame:
     """Replace personal data in ``text_col`` and add ``n_replaced`` (long), the number of values found.
 
-    A null text stays null with 0 found.  All rows and other columns stay.
-    Texts with neither digit, ``@`` nor ``=`` and ``:`` are passed on unread.
+    A null text stays null with 0 found.  All rows and other columns stay, but
+    for an earlier ``n_replaced``.  Texts with neither digit, ``@`` nor ``=``
+    and ``:`` are passed on unread.
     """
+    held = "_found"
+    while held in df.columns:
+        held += "_"
     text = F.col(text_col)
     found = F.when(text.rlike("[0-9@=:]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
-    marked = df.withColumn("_found", found)
-    has = F.size("_found") > 0
-    new = F.concat(F.transform("_found", lambda m: pseudonym(m, key, inverse)), F.array(F.lit("")))
+    marked = df.withColumn(held, found)
+    has = F.size(held) > 0
+    new = F.concat(F.transform(held, lambda m: pseudonym(m, key, inverse)), F.array(F.lit("")))
     gaps = F.split(text, ANY, -1)
     out = marked.withColumn(text_col, F.when(has, F.array_join(F.zip_with(gaps, new, lambda gap, value: F.concat(gap, value)), "")).otherwise(text))
-    return out.withColumn("n_replaced", F.when(has, F.aggregate("_found", F.lit(0), lambda n, m: n + _n_values(m))).otherwise(0).cast("long")).drop("_found")
+    return out.withColumn("n_replaced", F.when(has, F.aggregate(held, F.lit(0), lambda n, m: n + _n_values(m))).otherwise(0).cast("long")).drop(held)
 
 
 def session_key(spark: SparkSession) -> str:
