@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.posts import decode_post, is_delete_notice, post_time
+from tessera.functions.posts import FLAT_POST, decode_post, is_delete_notice, post_time
 from tessera.functions.text import ascii_only, normalize_tag, sentence_tokens, sentences, unicode_word_split
 
 POST_COLUMNS = ["id", "created_at", "lang", "text", "user_id", "screen_name", "hashtags", "geo", "arrived_at"]
@@ -116,6 +116,14 @@ def flat_post_json(df: DataFrame) -> Column:
     )
 
 
+def published_posts(feed: DataFrame) -> DataFrame:
+    """Typed rows of published messages: ``key`` holds the message number, ``value`` what :func:`flat_post_json` wrote."""
+    p = feed.select(F.col("key").cast("string").cast("long").alias("msg_offset"), F.from_json(F.col("value").cast("string"), FLAT_POST).alias("p"))
+    return p.select(
+        "msg_offset", "p.id", post_time(F.col("p.timestamp")).alias("created_at"), "p.text", "p.user_id", "p.screen_name", "p.hashtags", "p.geo"
+    )
+
+
 def window_totals(matched: DataFrame, time_col: str, width: str = "60 seconds") -> DataFrame:
     """Sum of sentiment and number of posts per concept and tumbling window."""
     return matched.where(F.col(time_col).isNotNull()).groupBy(F.window(time_col, width).alias("w"), "concept").agg(

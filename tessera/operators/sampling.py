@@ -39,6 +39,11 @@ def split_by_key(df: DataFrame, key: str, weights: dict[str, float], seed: int)
     return df.withColumn("split", expr)
 
 
+def digest_split(key: str) -> Column:
+    """'test' for about 30 % of the keys, else 'train', by their MD5 alone, so other tools can repeat it."""
+    return F.when(F.md5(F.col(key).cast("binary")) < "4cd", "test").otherwise("train")
+
+
 def downsample_majority(df: DataFrame, key: str, label: str, seed: int) -> DataFrame:
     """Keep every positive key; keep each negative key with probability n1 / n0, weighted 1 / f.
 

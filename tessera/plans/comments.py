@@ -91,7 +91,7 @@ def text_preparation(spark: SparkSession, root: str, strip_accents: str | None =
     comments and are saved beside the features, in ``out_dir``.
     """
     out_dir = out_dir or f"{job_dir(spark, 'comments', fresh=True)}/prepared"
-    split_of = F.when(F.md5(F.col(KEY).cast("binary")) < "4cd", "test").otherwise("train")  # about 30 % test
+    split_of = sa.digest_split(KEY)
     df = comments(spark, root)
     counts = tx.base_forms(tx.term_counts(tx.tokenize(df, strip_accents=strip_accents)), read_table(spark, root, "word_forms"))
     counts.withColumn("split", split_of).write.parquet(f"{out_dir}/counts")

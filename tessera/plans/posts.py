@@ -127,6 +127,16 @@ def archive_post_stream(spark: SparkSession, root: str) -> DataFrame:
     return sp.read_archive(spark, out)
 
 
+def post_feed_relay(spark: SparkSession, root: str, form: str = "json") -> DataFrame:
+    """Publish the accepted posts as files of a format, then read them back as a stream of typed rows."""
+    from tessera.streaming import posts as sp
+
+    out = _stream_dir(spark, "post_feed_relay")
+    sp.publish(spark, root, f"{out}/checkpoint_publish", form, {"path": f"{out}/feed"})
+    sp.relay(spark, out, form, {"path": f"{out}/feed"})
+    return sp.read_relay(spark, out)
+
+
 def stream_word_counts(spark: SparkSession, root: str) -> DataFrame:
     from tessera.streaming import posts as sp
 

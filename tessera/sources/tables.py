@@ -144,3 +144,25 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(f"{root.rstrip('/')}/{name}.parq*")
+
+
+FEED_MESSAGE = "key string, value string"
+# without these, comma-separated files change quotes, backslashes and outer blanks
+FEED_OPTIONS = {
+    "csv": {"escape": '"', "quoteAll": "true", "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+}
+
+
+def feed_options(form: str, options: dict[str, str] | None) -> dict[str, str]:
+    """Options of a feed's format, with those that keep its texts unchanged."""
+    return FEED_OPTIONS.get(form, {}) | (options or {})
+
+
+def stream_feed(spark: SparkSession, form: str, options: dict[str, str] | None = None, schema: str | None = FEED_MESSAGE) -> DataFrame:
+    """A feed of keyed messages as a stream, in any format that Spark reads.
+
+    ``options`` say where it is (``path`` for files).  ``schema`` is declared
+    for files; pass None for sources that bring their own, as Kafka does.
+    """
+    reader = spark.readStream.format(form).options(**feed_options(form, options))
+    return (reader.schema(schema) if schema else reader).load()
