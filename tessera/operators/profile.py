@@ -164,8 +164,10 @@ def label_association(df: DataFrame, label: str, cols: list[str]) -> DataFrame:
         F.var_samp("x").alias("vx"),
         F.var_samp("y").alias("vy"),
     )
-    corr = F.when((F.col("vx") > 0) & (F.col("vy") > 0), F.col("covariance") / F.sqrt(F.col("vx") * F.col("vy")))
-    return agg.select("column_name", F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("correlation"), "covariance", "n")
+    r = F.col("covariance") / F.sqrt(F.col("vx") * F.col("vy"))
+    # the limits only apply where there is a value: greatest and least pass over nulls
+    corr = F.when((F.col("vx") > 0) & (F.col("vy") > 0), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    return agg.select("column_name", corr.alias("correlation"), "covariance", "n")
 
 
 def correlation_matrix(df: DataFrame, cols: list[str], zero_missing: bool = True) -> DataFrame:
