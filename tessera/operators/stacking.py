@@ -11,24 +11,28 @@ CLIP = 1e-6
 
 
 def log_odds(p: Column) -> Column:
-    """Log odds of a score, with scores of 0 and 1 (or beyond) taken as almost sure."""
+    """Log odds of a score, with scores of 0 and 1 (or beyond) taken as almost sure; null without a score."""
     sure = F.greatest(F.lit(CLIP), F.least(F.lit(1 - CLIP), p))
-    return F.log(sure / (1 - sure))
+    return F.when(p.isNotNull(), F.log(sure / (1 - sure)))
 
 
 def model_scales(scored: DataFrame) -> DataFrame:
-    """Mean and deviation of each model's log odds per target; one row for each pair of them."""
+    """Mean and deviation of each model's log odds per target, and their correlation with the label (0 if either is constant)."""
     x = log_odds(F.col("p"))
-    return scored.where("p is not null").groupBy("model", "target").agg(F.avg(x).alias("center"), F.stddev_pop(x).alias("spread"))
+    agreement = F.try_divide(F.covar_pop(x, "y"), F.stddev_pop(x) * F.stddev_pop("y"))
+    return scored.where("p is not null").groupBy("model", "target").agg(
+        F.avg(x).alias("center"), F.stddev_pop(x).alias("spread"), F.coalesce(agreement, F.lit(0.0)).alias("agreement")
+    )
 
 
 def stack_features(scored: DataFrame, scales: DataFrame, models: list[str], key: str) -> DataFrame:
-    """One row per key and target with ``y`` and ``features``: the models' standardized log odds, in order.
+    """One row per key and target with ``y`` and ``features``: what each model's score says for the label, in order.
 
-    A model without a score takes the mean of the others, so a row that some
-    model left out is judged by the models that it has; without any, all are 0.
+    That is its standardized log odds times their correlation with the label,
+    so models that are weak or rank the wrong way round compare with the rest.
+    A model without a score takes the mean of the others; without any, all are 0.
     """
-    z = F.try_divide(log_odds(F.col("p")) - F.col("center"), F.col("spread"))
+    z = F.try_divide(log_odds(F.col("p")) - F.col("center"), F.col("spread")) * F.col("agreement")
     rows = scored.join(F.broadcast(scales), ["model", "target"], "left")  # models times targets
     wide = rows.groupBy(key, "target").agg(
         F.first("y").alias("y"), F.avg(z).alias("_mean"), *[F.max(F.when(F.col("model") == m, z)).alias(f"_{i}") for i, m in enumerate(models)]

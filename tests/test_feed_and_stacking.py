@@ -76,6 +76,5 @@ def test_scores_of_unlike_and_missing_models(spark, tmp_path):
     found = {(r.comment_id, r.target): r for r in scores.stacked_scores(spark, str(tmp_path)).collect()}
     test = [i for i, c in enumerate(ids) if hashlib.md5(c.encode()).hexdigest() < "4cd" and (i % 10 or i % 3)]
     assert set(found) == {(ids[i], t) for i in test for t in LABELS}
-    both = [i for i in test if i % 10 and i % 3]
-    assert all(found[ids[i], "toxic"].prediction == i % 2 for i in both)
+    assert all(found[ids[i], "toxic"].prediction == i % 2 for i in test)
     assert all(r.score == 0 for (_, target), r in found.items() if target == LABELS[-1])  # never seen in training
