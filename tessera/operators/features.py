@@ -18,6 +18,8 @@ from tessera.operators.ordering import dense_index
 from tessera.session import stored
 
 UNSPECIFIED = "UNSPECIFIED"
+COMMON = 10_000
+BITS = 60  # columns whose marks fit into one long
 RARE_TOKEN = "aa"  # the replacement token of the original click pipeline
 
 
@@ -75,16 +77,27 @@ def category_long(df: DataFrame, categorical: list[str], offset: int, keep: list
     return df.select(*keep, F.inline(F.array(*items)))
 
 
+def join_common(rows: DataFrame, known: DataFrame, on: list[str], n_rows: int) -> DataFrame:
+    """Inner join with a table of different values, whose ``n`` counts the rows of each.
+
+    Values in over one of ``COMMON`` rows, few however large the data, are
+    broadcast.  They make up most entries, and only the others are shuffled.
+    """
+    common, rest = (known.where((F.col("n") * COMMON > n_rows) == side).drop("n") for side in (True, False))
+    others = rows.join(F.broadcast(common.select(*on)), on, "left_anti")
+    return rows.join(F.broadcast(common), on).unionByName(others.join(rest, on))
+
+
 def category_dictionary(df: DataFrame, categorical: list[str], offset: int) -> DataFrame:
     """Number distinct non-missing (feature, value) pairs in (feature_id, value) order from ``offset``.
 
-    Indices are running counts over ranges, so no single task sorts all pairs.
+    ``n`` counts the rows of each pair.  Indices are running counts over ranges, so no single task sorts all pairs.
     """
     pairs = category_long(df, categorical, offset, []).where(
         F.col("value").isNotNull() & (F.col("value") != "")
-    ).distinct()
+    ).groupBy("feature_id", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     return dense_index(pairs, ["feature_id", "value"], start=offset).select(
-        "feature_id", "column_name", "value", "idx"
+        "feature_id", "column_name", "value", "idx", "n"
     )
 
 
@@ -95,28 +108,40 @@ def one_hot_entries(prepared: DataFrame, dictionary: DataFrame, numeric: list[st
     Missing categories, often most of a column, only enter the join if they count as a category.
     """
     rows = prepared.dropDuplicates([key])
-    nums = rows.select(
-        key, F.inline(F.array(*[F.struct(F.lit(i).cast("long").alias("idx"), F.col(c).alias("value")) for i, c in enumerate(numeric)]))
-    ).where(F.col("value").isNotNull() & (F.col("value") != 0.0))
-    cats = category_long(rows, categorical, len(numeric), [key]).where(F.lit(with_missing) | (F.col("value") != UNSPECIFIED))
+    cats = category_cells(rows, numeric, categorical, [key], with_missing)
     hits = cats.join(dictionary.select("feature_id", "value", "idx"), ["feature_id", "value"])
-    return nums.unionByName(hits.select(key, "idx", F.lit(1.0).alias("value")))
+    return number_entries(rows, numeric, [key]).unionByName(hits.select(key, "idx", F.lit(1.0).alias("value")))
+
+
+def number_entries(rows: DataFrame, numeric: list[str], keep: list[str]) -> DataFrame:
+    """(keep..., idx, value) of the numerics that aren't zero."""
+    return rows.select(
+        *keep, F.inline(F.array(*[F.struct(F.lit(i).cast("long").alias("idx"), F.col(c).alias("value")) for i, c in enumerate(numeric)]))
+    ).where(F.col("value").isNotNull() & (F.col("value") != 0.0))
+
+
+def category_cells(rows: DataFrame, numeric: list[str], categorical: list[str], keep: list[str], with_missing: bool) -> DataFrame:
+    """(keep..., feature_id, value) of the categories to look up in a dictionary."""
+    cells = category_long(rows, categorical, len(numeric), keep).drop("column_name")
+    return cells if with_missing else cells.where(F.col("value") != UNSPECIFIED)
 
 
-def entry_scales(entries: DataFrame, copies: DataFrame, n_rows: int, key: str = "impression_id") -> DataFrame:
-    """Sample standard deviation of each component over all delivered rows (absent = 0).
+def entry_scales(entries: DataFrame, copies: DataFrame | None, n_rows: int, key: str = "impression_id") -> DataFrame:
+    """Sample standard deviation of each component over all delivered rows (absent = 0), and the rows ``n`` that have it.
 
+    ``copies`` may be None if the entries have that column themselves.
     A component with one value in all rows has exactly 0, whatever rounding does to its sums.
     """
-    w = entries.join(copies, key)
+    w = entries if copies is None else entries.join(copies, key)
     s = w.groupBy("idx").agg(
         F.sum(F.col("value") * F.col("copies")).alias("s1"),
         F.sum(F.col("value") * F.col("value") * F.col("copies")).alias("s2"),
+        F.sum("copies").alias("n"),
         ((F.min("value") == F.max("value")) & (F.sum("copies") == n_rows)).alias("constant"),
     )
     n = float(n_rows)
     var = (F.col("s2") - F.col("s1") * F.col("s1") / n) / (n - 1.0)
-    return s.select("idx", F.when(F.col("constant"), 0.0).otherwise(F.sqrt(F.greatest(var, F.lit(0.0)))).alias("scale"))
+    return s.select("idx", "n", F.when(F.col("constant"), 0.0).otherwise(F.sqrt(F.greatest(var, F.lit(0.0)))).alias("scale"))
 
 
 def collapse_rare(df: DataFrame, categorical: list[str], freq: float, keep: list[str]) -> DataFrame:
@@ -127,15 +152,21 @@ def collapse_rare(df: DataFrame, categorical: list[str], freq: float, keep: list
     whatever their number.  Rows may repeat, so each is written with a number first.
     """
     rows = stored(df.select(*keep, *categorical, F.monotonically_increasing_id().alias("_row")), "collapse-rare")
-    threshold = float(freq) if freq >= 1 else float(freq) * rows.count()
+    n_rows = rows.count()
+    threshold = float(freq) if freq >= 1 else float(freq) * n_rows
     values = category_long(rows, categorical, 0, ["_row"]).where(F.col("value").isNotNull()).drop("column_name")
-    frequent = values.groupBy("feature_id", "value").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > threshold).drop("c")
-    found = values.join(frequent, ["feature_id", "value"]).groupBy("_row").agg(
-        *[F.max(F.col("feature_id") == i).alias(f"_kept_{i}") for i in range(len(categorical))]
+    frequent = values.groupBy("feature_id", "value").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > threshold)
+    # a row's kept columns are bits of a few numbers, so that adding them up takes little memory
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("feature_id") % BITS)
+    words = range(0, len(categorical), BITS)
+    found = join_common(values, stored(frequent, "collapse-rare"), ["feature_id", "value"], n_rows).groupBy("_row").agg(
+        *[F.bit_or(F.when(F.floor(F.col("feature_id") / BITS) * BITS == w, bit)).alias(f"_kept_{w}") for w in words]
     )
-    return rows.join(found, "_row", "left").select(
+    kept = lambda i: F.coalesce(F.col(f"_kept_{i - i % BITS}").bitwiseAND(1 << i % BITS) != 0, F.lit(False))
+    # hashing the few numbers of each row spares a sort of the wide rows
+    return rows.join(found.hint("shuffle_hash"), "_row", "left").select(
         *keep,
-        *[F.when(F.col(f"_kept_{i}") | F.col(c).isNull(), F.col(c)).otherwise(F.lit(RARE_TOKEN)).alias(c) for i, c in enumerate(categorical)],
+        *[F.when(kept(i) | F.col(c).isNull(), F.col(c)).otherwise(F.lit(RARE_TOKEN)).alias(c) for i, c in enumerate(categorical)],
     )
 
 

@@ -154,3 +154,23 @@ def test_fleet_use_of_hand_made_samples(spark):
     assert (found["n1"].cpu_pct, found["n1"].free_mib, found["n1"].seconds_since, found["n1"].n_samples) == (30.0, 300 / 1024, 57.0, 2)
     assert abs(found["n1"].mem_pct - 100 * (1 - 400 / 2048)) < 1e-9
     assert (found[None].cpu_pct, found[None].free_mib, found[None].tot_mib, found[None].n_samples) == (20.0, 1324 / 1024, 3.0, 3)
+
+
+def test_collapsing_rare_values_never_sorts_the_wide_rows(spark, monkeypatch):
+    monkeypatch.setattr(features, "COMMON", 3)  # "x" is common, "y" is not
+    rows = spark.createDataFrame([(k, "x" if k < 6 else "y" if k < 8 else f"z{k}") for k in range(10)], "id long, a string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = features.collapse_rare(rows, ["a"], 1, ["id"])
+        assert dict(map(tuple, found.collect())) == {k: "x" if k < 6 else "y" if k < 8 else "aa" for k in range(10)}
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "shuffle_hash" in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_many_columns_collapse_as_one_does(spark):
+    names = [f"c{i}" for i in range(features.BITS + 2)]
+    rows = spark.createDataFrame([(k, *["often" if k else "once"] * len(names)) for k in range(3)], "id long, " + ", ".join(f"{c} string" for c in names))
+    found = {r[0]: set(r[1:]) for r in features.collapse_rare(rows, names, 1, ["id"]).collect()}
+    assert found == {0: {"aa"}, 1: {"often"}, 2: {"often"}}
