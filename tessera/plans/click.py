@@ -154,17 +154,19 @@ def _write_vectors(df: DataFrame, categories: DataFrame, means: dict, out_dir: s
     spark = df.sparkSession
     fe.category_dictionary(categories, CAT, len(NUM)).write.mode("overwrite").parquet(f"{out_dir}/dictionary")
     dictionary = spark.read.parquet(f"{out_dir}/dictionary")
-    entries = fe.one_hot_entries(fe.impute(df, means, CAT), dictionary, NUM, CAT, with_missing=with_missing)
+    n_rows = df.count()
+    once = fe.impute(df, means, CAT).groupBy(KEY).agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ["label", *NUM, *CAT]])
+    rows, keep = stored(once, "click"), [KEY, "label", "copies"]
+    cells = fe.category_cells(rows, NUM, CAT, keep, with_missing)
+    hits = fe.join_common(cells, dictionary.select("feature_id", "value", "idx", "n"), ["feature_id", "value"], n_rows)
+    entries = fe.number_entries(rows, NUM, keep).unionByName(hits.select(*keep, "idx", F.lit(1.0).alias("value")))
     entries.write.mode("overwrite").parquet(f"{out_dir}/entries")
     entries = spark.read.parquet(f"{out_dir}/entries")
-    copies = df.groupBy(KEY).agg(F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"))
-    n_rows = df.count()
-    scales = fe.entry_scales(entries, copies.select(KEY, "copies"), n_rows).where(F.col("scale") > 0)
+    scales = fe.entry_scales(entries, None, n_rows).where(F.col("scale") > 0)
     scales.write.mode("overwrite").parquet(f"{out_dir}/scales")
     scales = spark.read.parquet(f"{out_dir}/scales")
-    vectors = entries.join(scales, "idx").join(
-        copies.select(KEY, "label"), KEY
-    ).select(KEY, "label", "idx", (F.col("value") / F.col("scale")).alias("value")).where(F.col("value") != 0.0)
+    scaled = fe.join_common(entries, scales, ["idx"], n_rows)
+    vectors = scaled.select(KEY, "label", "idx", (F.col("value") / F.col("scale")).alias("value")).where(F.col("value") != 0.0)
     vectors.write.mode("overwrite").parquet(f"{out_dir}/features")
     return spark.read.parquet(f"{out_dir}/features")
 

@@ -148,3 +148,17 @@ def test_fitted_rates_balance_observed_ones(spark, log):
     assert len(bins) == 25 and bins.n.sum() == len(known)
     assert (y - p).sum() == pytest.approx(0, abs=1e-5) and (x * (y - p)).sum() == pytest.approx(0, abs=1e-4)
     assert (bins.n * bins.observed_rate).sum() == pytest.approx(y.sum()) and (bins.n * bins.fitted_rate).sum() == pytest.approx(p.sum())
+
+
+def test_only_uncommon_values_are_shuffled_to_their_dictionary(spark, monkeypatch):
+    monkeypatch.setattr(fe, "COMMON", 4)
+    rows = spark.createDataFrame([(k, "x" if k < 7 else f"z{k}") for k in range(10)], "id long, value string")
+    known = spark.createDataFrame([("x", 0, 7), ("z7", 1, 1), ("z8", 2, 1)], "value string, idx int, n long")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = fe.join_common(rows, known, ["value"], 10)
+        assert sorted((r.id, r.idx) for r in found.collect()) == [*((k, 0) for k in range(7)), (7, 1), (8, 2)]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("BroadcastHashJoin") >= 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
