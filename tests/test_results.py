@@ -58,3 +58,13 @@ def test_scaled_columns_reach_both_ends(spark, sf0001):
     assert len(rows) == click.clicks(spark, sf0001).select(click.KEY).distinct().count()
     for c in NUM:
         assert rows[c].isna().all() or (rows[c].min(), rows[c].max()) == (pytest.approx(0), pytest.approx(1))
+
+
+def test_a_large_tree_is_read_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(imports, "FILES_AT_ONCE", 2)
+    (tmp_path / "tree" / "g" / "n").mkdir(parents=True)
+    for ms in range(5):
+        (tmp_path / "tree" / "g" / "n" / str(1538395200000 + ms)).write_text(f"{telemetry.HEADER}\n" + ",".join(["1"] * 12))
+    report = imports.import_metric_tree(spark, f"{tmp_path}/tree", f"{tmp_path}/out").first()
+    assert (report.n_files, report.n_samples) == (5, 5)
+    assert len(list((tmp_path / "out" / "files").glob("batch_id=*"))) == 3
