@@ -50,11 +50,14 @@ def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return np.repeat(np.arange(len(lengths)), lengths), batch.column(0).flatten().to_numpy(), batch.column(1).flatten().to_numpy()
 
 
+def _sums(place: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the rows of ``values`` at each of ``size`` places."""
+    return np.stack([np.bincount(place, column, size) for column in values.T], 1)
+
+
 def _first_layer(network: Network, rows: int, entries: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
     row, term, weight = entries
-    out = np.zeros((rows, HIDDEN[0]))
-    np.add.at(out, row, network.terms[term] * weight[:, None])
-    return out
+    return _sums(row, network.terms[term] * weight[:, None], rows)
 
 
 def gradients(network: Network, batch: pa.RecordBatch) -> list[np.ndarray]:
@@ -65,8 +68,7 @@ def gradients(network: Network, batch: pa.RecordBatch) -> list[np.ndarray]:
     out = p - labels
     back_2 = (out @ network.outputs.T) * (1 - two**2)
     back_1 = (back_2 @ network.hidden.T) * (1 - one**2)
-    by_term = np.zeros_like(network.terms)
-    np.add.at(by_term, entries[1], back_1[entries[0]] * entries[2][:, None])
+    by_term = _sums(entries[1], back_1[entries[0]] * entries[2][:, None], len(network.terms))
     return [by_term, back_1.sum(0), one.T @ back_2, back_2.sum(0), two.T @ out, out.sum(0)]
 
 

@@ -61,3 +61,9 @@ def test_text_models_reach_their_floors(spark, data_root, model, floor, least):
         needed = max(least, 200) if label == "severe_toxic" else least  # a rare label within a rare label
         if known[label, "train"] >= needed and known[label, "test"] >= 5:
             assert auc[label] >= floor, (label, auc)
+
+
+def test_sums_by_place_keep_empty_places():
+    values = np.arange(6.0).reshape(3, 2)
+    assert joint_network._sums(np.array([2, 0, 2]), values, 4).tolist() == [[2, 3], [0, 0], [4, 6], [0, 0]]
+    assert joint_network._sums(np.empty(0, int), values[:0], 2).tolist() == [[0, 0], [0, 0]]
