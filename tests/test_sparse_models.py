@@ -59,3 +59,9 @@ def test_every_setting_is_judged_on_all_comments(spark, sf0001, monkeypatch):
 
 def test_large_vocabularies_are_tried_by_default():
     assert {1000, 3000, 4000, 6000, 10_000} <= set(inspect.signature(comments.bayes_grid_search).parameters["max_features"].default)
+
+
+def test_naive_bayes_scores_rows_without_terms(spark):
+    rows = [(str(k), [k % 2] if k < 9 else [], [1.0] if k < 9 else [], k % 2, 0, k % 3) for k in range(12)]
+    found = sparse_models.cross_validated_bayes(spark.createDataFrame(rows, ROW + ", fold int"), "id", ["a"], 2, 3, [("multinomial", 1.0), ("bernoulli", 1.0)])
+    assert found.where("p between 0 and 1").count() == 24
