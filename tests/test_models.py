@@ -29,3 +29,13 @@ def test_logistic_text_model_auc_on_labels_with_positives(spark, sf001, tmp_path
         counts = {p["split"]: p["count"] for p in pos}
         if counts.get("train", 0) >= 5 and counts.get("test", 0) >= 5:
             assert r["roc_auc"] >= 0.75, r
+
+
+def test_cached_comments_have_as_many_partitions_as_their_rows_need(spark, sf0001, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    for rows in (1, 200_000):
+        monkeypatch.setattr(comments, "PARTITION_ROWS", rows)
+        data = comments.TextData(spark, sf0001)
+        expected = max(cores, -(-data.n_train // rows))
+        assert data.weights.rdd.getNumPartitions() == data.binary.rdd.getNumPartitions() == expected
+        data.release()
