@@ -201,7 +201,7 @@ def _estimator(family: str, width: int, n_train: int, seed: int = 42, kind: str
     if family == "logistic":
         # sklearn's C scales the summed loss; Spark penalises the mean loss by regParam / 2 * ||w||^2
         return LogisticRegression(featuresCol="features", regParam=1.0 / (c * max(n_train, 1)), elasticNetParam=0.0,
-                                  standardization=False, maxIter=200)
+                                  standardization=False, maxIter=200, aggregationDepth=3)
     if family == "naive_bayes":
         return NaiveBayes(featuresCol="features", modelType=kind, smoothing=alpha)
     if family == "mlp":
