@@ -10,7 +10,11 @@ needs one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +92,42 @@ def join_common(rows: DataFrame, known: DataFrame, on: list[str], n_rows: int) -
     return rows.join(F.broadcast(common), on).unionByName(others.join(rest, on))
 
 
+def distinct_rows(df: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key``, of which all rows are copies.
+
+    Only keys are shuffled, and the rows of repeated ones; usually these are few.
+    """
+    repeated = stored(df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(F.col(key).alias("_repeated")), "distinct-rows")
+    same = F.col(key).eqNullSafe(F.col("_repeated"))
+    return df.join(repeated, same, "left_anti").unionByName(df.join(repeated, same, "left_semi").dropDuplicates([key]))
+
+
+def packed_features(rows: DataFrame, label: str, numeric: list[str], scales: dict[str, float], categorical: list[str], known: DataFrame) -> DataFrame:
+    """(label, idx, value): the scaled vector of every row in two arrays, of the numerics in ``scales`` and ``known`` categories.
+
+    ``known`` (feature_id, value, idx, scale) is held by every task, so it must be bounded.
+    """
+    found = known.select("feature_id", "value", "idx", "scale").toPandas()
+    lists = {i: (pa.array(own["value"], pa.string()), own["idx"].to_numpy(), 1 / own["scale"].to_numpy()) for i, own in found.groupby("feature_id")}
+    shared = rows.sparkSession.sparkContext.broadcast(lists)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            idx = np.zeros((batch.num_rows, len(numeric) + len(categorical)), np.int64)
+            value = np.zeros(idx.shape)
+            for i, c in enumerate(numeric):
+                if c in scales:
+                    idx[:, i], value[:, i] = i, np.nan_to_num(batch[c].to_numpy(zero_copy_only=False).astype(float)) / scales[c]
+            for i, (names, places, values) in shared.value.items():
+                at = pc.fill_null(pc.index_in(batch[categorical[i - len(numeric)]], names), -1).to_numpy()
+                idx[:, i], value[:, i] = places[at], np.where(at < 0, 0.0, values[at])
+            ends = pa.array(np.append(0, np.cumsum((value != 0).sum(1))), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch["label"], *(pa.ListArray.from_arrays(ends, pa.array(x[value != 0])) for x in (idx, value))], ["label", "idx", "value"])
+
+    wide = rows.select(F.col(label).cast("double").alias("label"), *numeric, *categorical)
+    return wide.mapInArrow(pack, "label double, idx array<long>, value array<double>")
+
+
 def category_dictionary(df: DataFrame, categorical: list[str], offset: int) -> DataFrame:
     """Number distinct non-missing (feature, value) pairs in (feature_id, value) order from ``offset``.
 

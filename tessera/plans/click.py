@@ -150,43 +150,60 @@ def feature_vectors(spark: SparkSession, root: str, out_dir: str | None = None)
 
 
 def _write_vectors(df: DataFrame, categories: DataFrame, means: dict, out_dir: str, with_missing: bool = False) -> DataFrame:
-    """Dictionary of the given categories, the deviations of all components, and the scaled vectors of ``df``."""
+    """Dictionary of the given categories, the deviations of all components, and the scaled vectors of ``df``.
+
+    The dictionary counts each category's rows, which is all that its deviation depends on.
+    """
     spark = df.sparkSession
     fe.category_dictionary(categories, CAT, len(NUM)).write.mode("overwrite").parquet(f"{out_dir}/dictionary")
     dictionary = spark.read.parquet(f"{out_dir}/dictionary")
+    if not with_missing:  # that name stands for a missing value
+        dictionary = dictionary.where(F.col("value") != fe.UNSPECIFIED)
     n_rows = df.count()
-    once = fe.impute(df, means, CAT).groupBy(KEY).agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ["label", *NUM, *CAT]])
-    rows, keep = stored(once, "click"), [KEY, "label", "copies"]
-    cells = fe.category_cells(rows, NUM, CAT, keep, with_missing)
-    hits = fe.join_common(cells, dictionary.select("feature_id", "value", "idx", "n"), ["feature_id", "value"], n_rows)
-    entries = fe.number_entries(rows, NUM, keep).unionByName(hits.select(*keep, "idx", F.lit(1.0).alias("value")))
-    entries.write.mode("overwrite").parquet(f"{out_dir}/entries")
-    entries = spark.read.parquet(f"{out_dir}/entries")
-    scales = fe.entry_scales(entries, None, n_rows).where(F.col("scale") > 0)
-    scales.write.mode("overwrite").parquet(f"{out_dir}/scales")
+    filled = fe.impute(df, means, CAT)
+    numbers = fe.number_entries(filled.withColumn("copies", F.lit(1).cast("long")), NUM, ["copies"])
+    counted = numbers.unionByName(dictionary.select(F.col("n").alias("copies"), "idx", F.lit(1.0).alias("value")))
+    fe.entry_scales(counted, None, n_rows).where(F.col("scale") > 0).write.mode("overwrite").parquet(f"{out_dir}/scales")
     scales = spark.read.parquet(f"{out_dir}/scales")
-    scaled = fe.join_common(entries, scales, ["idx"], n_rows)
-    vectors = scaled.select(KEY, "label", "idx", (F.col("value") / F.col("scale")).alias("value")).where(F.col("value") != 0.0)
+    dictionary.select("feature_id", "column_name", "value", "idx").join(scales, "idx").write.mode("overwrite").parquet(f"{out_dir}/known")
+    known = spark.read.parquet(f"{out_dir}/known").drop("column_name")
+    rows, keep = fe.distinct_rows(filled, KEY), [KEY, "label"]
+    hits = fe.join_common(fe.category_cells(rows, NUM, CAT, keep, with_missing), known, ["feature_id", "value"], n_rows)
+    entries = fe.number_entries(rows, NUM, keep).join(F.broadcast(scales.where(F.col("idx") < len(NUM))), "idx")
+    scaled = entries.select(*keep, "idx", (F.col("value") / F.col("scale")).alias("value")).where(F.col("value") != 0.0)
+    vectors = scaled.unionByName(hits.select(*keep, "idx", (1.0 / F.col("scale")).alias("value")))
     vectors.write.mode("overwrite").parquet(f"{out_dir}/features")
     return spark.read.parquet(f"{out_dir}/features")
 
 
-def _fit_features(df: DataFrame, vectors: DataFrame, out_dir: str, penalty: float) -> tuple[float | None, DataFrame]:
-    """Bias (None if all labels are equal) and the features with a weight: idx, column_name, value, scale, weight."""
+def _fit_features(df: DataFrame, means: dict, out_dir: str, penalty: float) -> tuple[float | None, DataFrame]:
+    """Bias (None if all labels are equal) and the features with a weight: idx, column_name, value, scale, weight.
+
+    A slope is at most the mean of its component, so a category whose mean
+    doesn't exceed the penalty has no weight.  The others, fewer than
+    1 / penalty squared + 1 a column, are looked up in every row without a shuffle.
+    """
     spark = df.sparkSession
-    fitted = l1.fit(l1.packed_rows(df.select(KEY, "label").dropDuplicates([KEY]), vectors, KEY), penalty)
+    rows = fe.distinct_rows(fe.impute(df, means, CAT), KEY)
+    scales, n = spark.read.parquet(f"{out_dir}/scales"), rows.count()
+    known = spark.read.parquet(f"{out_dir}/known").where(F.col("n") > penalty * n * F.col("scale"))
+    numbers = {NUM[r.idx]: r.scale for r in scales.where(F.col("idx") < len(NUM)).collect()}
+    fitted = l1.fit(stored(fe.packed_features(rows, "label", NUM, numbers, CAT, known), "l1-logistic"), penalty)
     pairs = list(zip(fitted.idx.tolist(), fitted.weights.tolist(), strict=True)) if fitted else []
     weights = spark.createDataFrame(pairs, "idx long, weight double")
     numeric = spark.createDataFrame([(i, c, None) for i, c in enumerate(NUM)], "idx long, column_name string, value string")
     names = numeric.unionByName(spark.read.parquet(f"{out_dir}/dictionary").select("idx", "column_name", "value"))
-    known = names.join(F.broadcast(weights), "idx").join(spark.read.parquet(f"{out_dir}/scales"), "idx")
-    return fitted and fitted.bias, known.select("idx", "column_name", "value", "scale", "weight")
+    found = names.join(F.broadcast(weights), "idx").join(scales, "idx")
+    return fitted and fitted.bias, found.select("idx", "column_name", "value", "scale", "weight")
 
 
 def selected_features(spark: SparkSession, root: str, penalty: float = 0.05, least: float = 0.01, out_dir: str | None = None) -> DataFrame:
     """Features that keep a weight under an L1 penalty, for narrower models; written to ``out_dir``."""
     out_dir = out_dir or f"{job_dir(spark, 'click', fresh=True)}/selected"
-    _, features = _fit_features(clicks(spark, root), feature_vectors(spark, root, out_dir), out_dir, penalty)
+    df = clicks(spark, root)
+    means = fe.column_means(df, NUM)
+    _write_vectors(df, df, means, out_dir)
+    _, features = _fit_features(df, means, out_dir, penalty)
     features.where(F.abs("weight") > least).select("idx", "column_name", "value", "weight").write.parquet(f"{out_dir}/selected")
     return spark.read.parquet(f"{out_dir}/selected")
 
@@ -350,8 +367,8 @@ def model_training(spark: SparkSession, root: str, reg: float = 0.05, threshold:
     train = labelled.where(F.col("split") == "train")
     means = fe.column_means(train, NUM)
     base_rate = train.agg(F.avg("label")).first()[0]
-    vectors = _write_vectors(train, fe.impute(train, means, CAT), means, f"{out_dir}/vectors", with_missing=True)
-    bias, features = _fit_features(train, vectors, f"{out_dir}/vectors", reg)
+    _write_vectors(train, fe.impute(train, means, CAT), means, f"{out_dir}/vectors", with_missing=True)
+    bias, features = _fit_features(train, means, f"{out_dir}/vectors", reg)
     if bias is None:  # one class only: its share for every row
         bias = 40.0 if base_rate else -40.0
     numbers = [("bias", float(bias)), *((c, means[c]) for c in NUM)]

@@ -162,3 +162,14 @@ def test_only_uncommon_values_are_shuffled_to_their_dictionary(spark, monkeypatc
         assert plan.count("BroadcastHashJoin") >= 2
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_rows_are_packed_without_a_shuffle_and_copies_count_once(spark, tmp_path):
+    rows = [(1, 1, 4.0, "a"), (2, 0, None, "b"), (2, 0, None, "b"), (3, 1, 0.0, None), (None, 0, 2.0, "c"), (None, 0, 2.0, "c")]  # made up
+    spark.createDataFrame(rows, "id long, label int, x double, c string").write.parquet(str(tmp_path / "rows"))
+    df = spark.read.parquet(str(tmp_path / "rows"))
+    known = spark.createDataFrame([(1, "a", 7, 0.5), (1, "c", 9, 0.25)], "feature_id int, value string, idx long, scale double")
+    packed = fe.packed_features(df, "label", ["x"], {"x": 2.0}, ["c"], known)
+    assert "Exchange" not in packed._jdf.queryExecution().toString()
+    once = fe.packed_features(fe.distinct_rows(df, "id"), "label", ["x"], {"x": 2.0}, ["c"], known)
+    assert sorted((r.label, r.idx, r.value) for r in once.collect()) == [(0.0, [], []), (0.0, [0, 9], [1.0, 4.0]), (1.0, [], []), (1.0, [0, 7], [2.0, 2.0])]
