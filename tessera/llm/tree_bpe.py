@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -229,11 +230,17 @@ def decode_ids(df: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> D
     at = df.columns.index(ids_col)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
+        tokens = pa.array(shared.value, pa.large_binary())
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 part = batch.slice(k, 256)
-                texts = [b"".join(map(token, ids.values.to_pylist())).decode("utf-8", "replace") if ids.is_valid else None for ids in part.column(at)]
+                ids = part.column(at)
+                found = tokens.take(ids.flatten())  # its bytes stand one after the other
+                ends = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(found), 0).to_numpy()))
+                data = memoryview(found.buffers()[2] or b"")
+                places = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()))
+                borders = ends[places].tolist()
+                texts = [str(data[a:b], "utf-8", "replace") if valid else None for a, b, valid in zip(borders, borders[1:], ids.is_valid().to_pylist())]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], [*part.schema.names, "decoded"])
 
     return df.mapInArrow(decode, T.StructType([*df.schema.fields, T.StructField("decoded", T.StringType())]))

@@ -52,3 +52,10 @@ def test_digests_of_documents(spark, sf0001, known):
         assert r.n_tokens == len(ids)
         assert r.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert r.decoded_sha256 == hashlib.sha256(text[r.doc_id].encode()).hexdigest()
+
+
+def test_slices_of_id_lists_are_decoded(spark):
+    vocabulary = tree_bpe.Vocabulary((b"a", b"bc", b"\xe6"), (), ())  # made up
+    rows = [(i, None if i % 7 == 0 else [i % 3] * (i % 5)) for i in range(600)]
+    found = tree_bpe.decode_ids(spark.createDataFrame(rows, "id long, ids array<int>").coalesce(1), vocabulary).collect()
+    assert all(r.decoded == (None if r.ids is None else b"".join(vocabulary.tokens[i] for i in r.ids).decode("utf-8", "replace")) for r in found)
