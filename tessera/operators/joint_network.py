@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HIDDEN = (12, 6)
+BATCH_ROWS = 1000  # a row's terms take a few numbers for each hidden unit
 
 
 class Network(NamedTuple):
@@ -112,9 +113,11 @@ def score(rows: DataFrame, network: Network, key: str, labels: list[str]) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Network(*shared.value)
-        for batch in batches:
-            p = own.apply(_first_layer(own, batch.num_rows, _entries(batch)))[2]
-            yield pa.RecordBatch.from_arrays([batch.column(2), *(pa.array(column) for column in p.T.copy())], [key, *labels])
+        for whole in batches:
+            for begin in range(0, whole.num_rows, BATCH_ROWS):
+                batch = whole.slice(begin, BATCH_ROWS)
+                p = own.apply(_first_layer(own, batch.num_rows, _entries(batch)))[2]
+                yield pa.RecordBatch.from_arrays([batch.column(2), *(pa.array(column) for column in p.T.copy())], [key, *labels])
 
     kind = rows.schema[key].dataType.simpleString()
     wide = rows.select("terms", "weights", key).mapInArrow(run, f"{key} {kind}, " + ", ".join(f"{c} double" for c in labels))

@@ -2,7 +2,7 @@
 
 All text models share one split (70/30 by a hash of the comment id and a
 seed) and fit their vocabulary and idf on training comments only.  Each
-model family is fitted once per label with Spark ML on JVM-side vectors;
+model family is fitted once per label, most with Spark ML on JVM-side vectors;
 predictions are written in long form (comment, model, target, score).
 """
 
@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
-    MultilayerPerceptronClassifier,
     NaiveBayes,
 )
 from pyspark.ml.functions import vector_to_array
@@ -26,6 +25,7 @@ from pyspark.sql import types as T
 
 from tessera.operators import evaluation as ev
 from tessera.operators import joint_network as jn
+from tessera.operators import label_networks as ln
 from tessera.operators import profile as pr
 from tessera.operators import sampling as sa
 from tessera.operators import sparse_models as sp
@@ -147,6 +147,11 @@ def lsa(spark: SparkSession, root: str, k: int = 20, n_terms: int = 10) -> DataF
 PARTITION_ROWS = 200_000  # training comments in one cached partition
 
 
+def _partitions(spark: SparkSession, n_train: int) -> int:
+    """Every pass of a fit sends one sum a partition, so their number follows the rows, not the shuffles before."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_train / PARTITION_ROWS))
+
+
 class TextData:
     """Split comments with train-fitted vocabulary and vectors, cached for several fits."""
 
@@ -162,8 +167,7 @@ class TextData:
         cols = [KEY, "split", *[F.col(l).cast("double").alias(l) for l in LABELS]]
         weights = tx.tfidf_vectors(toks, self.vocab_rows, self.n_train).select(*cols, "features")
         binary = tx.tfidf_vectors(toks, self.vocab_rows, self.n_train, binary=True, out="features")
-        # every pass of a fit sends one sum a partition, so their number follows the rows, not the shuffles before
-        parts = max(spark.sparkContext.defaultParallelism, math.ceil(self.n_train / PARTITION_ROWS))
+        parts = _partitions(spark, self.n_train)
         self.weights = weights.repartition(parts, KEY).persist()
         self.binary = binary.select(*cols, "features").repartition(parts, KEY).persist()
 
@@ -204,8 +208,6 @@ def _estimator(family: str, width: int, n_train: int, seed: int = 42, kind: str
                                   standardization=False, maxIter=200, aggregationDepth=3)
     if family == "naive_bayes":
         return NaiveBayes(featuresCol="features", modelType=kind, smoothing=alpha)
-    if family == "mlp":
-        return MultilayerPerceptronClassifier(featuresCol="features", layers=[width, 12, 6, 2], maxIter=100, tol=1e-5, seed=seed)
     if family == "gbt":
         return GBTClassifier(featuresCol="features", maxIter=20, maxDepth=3, stepSize=0.3, seed=seed)
     raise ValueError(family)
@@ -256,8 +258,20 @@ def best_smoothing(spark: SparkSession, root: str, kind: str, alphas: tuple[floa
     return dict.fromkeys(LABELS, 1.0) | {r.target: r.alpha for r in best}
 
 
-def mlp(spark: SparkSession, root: str) -> DataFrame:
-    return _model_job(spark, root, "mlp").where(F.col("split") == "test").select(KEY, "target", "score", "prediction")
+def mlp(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """One network per label, fitted on sparse rows of training comments, scores every test comment."""
+    labelled = sa.split_by_key(comments(spark, root), KEY, {"train": 0.7, "test": 0.3}, seed)
+    tokens = tx.tokenize(labelled).join(labelled.select(KEY, "split", *LABELS), KEY)
+    tokens = stored(tokens.withColumn("row", F.monotonically_increasing_id()), "comments")  # ids may repeat
+    train = tokens.where("split = 'train'")
+    vocab = stored(tx.vocabulary(train), "comments")
+    n_train = train.count()
+    weighted = tx.weigh_terms(tx.term_counts(tokens, "row"), vocab, n_train, "row")
+    rows = sp.all_sparse_rows(tokens.select("row", KEY, "split", *LABELS), weighted, "row")
+    rows = stored(rows.repartition(_partitions(spark, n_train), "row"), "comments")
+    networks = ln.fit(rows.where("split = 'train'"), KEY, LABELS, vocab.count(), seed=seed)
+    scores = jn.score(rows.where("split = 'test'"), networks, KEY, LABELS)
+    return stored(scores.withColumn("prediction", F.when(F.col("score") > 0.5, 1).otherwise(0)), "comments")
 
 
 def joint_network(spark: SparkSession, root: str, steps: int = 60, seed: int = 42, out_dir: str | None = None) -> DataFrame:
