@@ -166,6 +166,13 @@ def category_cells(rows: DataFrame, numeric: list[str], categorical: list[str],
     return cells if with_missing else cells.where(F.col("value") != UNSPECIFIED)
 
 
+def _deviation(s1: Column, s2: Column, constant: Column, n_rows: int) -> Column:
+    """Sample standard deviation from the sums of values and squares over ``n_rows``."""
+    n = float(n_rows)
+    var = (s2 - s1 * s1 / n) / (n - 1.0)
+    return F.when(constant, 0.0).otherwise(F.sqrt(F.greatest(var, F.lit(0.0))))
+
+
 def entry_scales(entries: DataFrame, copies: DataFrame | None, n_rows: int, key: str = "impression_id") -> DataFrame:
     """Sample standard deviation of each component over all delivered rows (absent = 0), and the rows ``n`` that have it.
 
@@ -179,9 +186,16 @@ def entry_scales(entries: DataFrame, copies: DataFrame | None, n_rows: int, key:
         F.sum("copies").alias("n"),
         ((F.min("value") == F.max("value")) & (F.sum("copies") == n_rows)).alias("constant"),
     )
-    n = float(n_rows)
-    var = (F.col("s2") - F.col("s1") * F.col("s1") / n) / (n - 1.0)
-    return s.select("idx", "n", F.when(F.col("constant"), 0.0).otherwise(F.sqrt(F.greatest(var, F.lit(0.0)))).alias("scale"))
+    return s.select("idx", "n", _deviation(F.col("s1"), F.col("s2"), F.col("constant"), n_rows).alias("scale"))
+
+
+def category_scales(dictionary: DataFrame, n_rows: int) -> DataFrame:
+    """Add ``scale``, the deviation that :func:`entry_scales` finds for each category's indicator.
+
+    It only depends on the category's rows ``n``, so nothing is shuffled.
+    """
+    n = F.col("n").cast("double")
+    return dictionary.withColumn("scale", _deviation(n, n, F.col("n") == n_rows, n_rows))
 
 
 def collapse_rare(df: DataFrame, categorical: list[str], freq: float, keep: list[str]) -> DataFrame:

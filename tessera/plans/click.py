@@ -162,17 +162,17 @@ def _write_vectors(df: DataFrame, categories: DataFrame, means: dict, out_dir: s
     n_rows = df.count()
     filled = fe.impute(df, means, CAT)
     numbers = fe.number_entries(filled.withColumn("copies", F.lit(1).cast("long")), NUM, ["copies"])
-    counted = numbers.unionByName(dictionary.select(F.col("n").alias("copies"), "idx", F.lit(1.0).alias("value")))
-    fe.entry_scales(counted, None, n_rows).where(F.col("scale") > 0).write.mode("overwrite").parquet(f"{out_dir}/scales")
-    scales = spark.read.parquet(f"{out_dir}/scales")
-    dictionary.select("feature_id", "column_name", "value", "idx").join(scales, "idx").write.mode("overwrite").parquet(f"{out_dir}/known")
-    known = spark.read.parquet(f"{out_dir}/known").drop("column_name")
+    fe.category_scales(dictionary, n_rows).where(F.col("scale") > 0).write.mode("overwrite").parquet(f"{out_dir}/known")
+    known = spark.read.parquet(f"{out_dir}/known")
+    scales = fe.entry_scales(numbers, None, n_rows).where(F.col("scale") > 0).unionByName(known.select("idx", "n", "scale"))
+    scales.write.mode("overwrite").parquet(f"{out_dir}/scales")
+    scales, known = spark.read.parquet(f"{out_dir}/scales"), known.drop("column_name")
     rows, keep = fe.distinct_rows(filled, KEY), [KEY, "label"]
     hits = fe.join_common(fe.category_cells(rows, NUM, CAT, keep, with_missing), known, ["feature_id", "value"], n_rows)
     entries = fe.number_entries(rows, NUM, keep).join(F.broadcast(scales.where(F.col("idx") < len(NUM))), "idx")
     scaled = entries.select(*keep, "idx", (F.col("value") / F.col("scale")).alias("value")).where(F.col("value") != 0.0)
     vectors = scaled.unionByName(hits.select(*keep, "idx", (1.0 / F.col("scale")).alias("value")))
-    vectors.write.mode("overwrite").parquet(f"{out_dir}/features")
+    vectors.write.mode("overwrite").option("compression", "zstd").parquet(f"{out_dir}/features")
     return spark.read.parquet(f"{out_dir}/features")
 
 
@@ -188,7 +188,7 @@ def _fit_features(df: DataFrame, means: dict, out_dir: str, penalty: float) -> t
     scales, n = spark.read.parquet(f"{out_dir}/scales"), rows.count()
     known = spark.read.parquet(f"{out_dir}/known").where(F.col("n") > penalty * n * F.col("scale"))
     numbers = {NUM[r.idx]: r.scale for r in scales.where(F.col("idx") < len(NUM)).collect()}
-    fitted = l1.fit(stored(fe.packed_features(rows, "label", NUM, numbers, CAT, known), "l1-logistic"), penalty)
+    fitted = l1.fit(stored(fe.packed_features(rows, "label", NUM, numbers, CAT, known), "l1-logistic", "zstd"), penalty)
     pairs = list(zip(fitted.idx.tolist(), fitted.weights.tolist(), strict=True)) if fitted else []
     weights = spark.createDataFrame(pairs, "idx long, weight double")
     numeric = spark.createDataFrame([(i, c, None) for i, c in enumerate(NUM)], "idx long, column_name string, value string")

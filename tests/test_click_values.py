@@ -173,3 +173,13 @@ def test_rows_are_packed_without_a_shuffle_and_copies_count_once(spark, tmp_path
     assert "Exchange" not in packed._jdf.queryExecution().toString()
     once = fe.packed_features(fe.distinct_rows(df, "id"), "label", ["x"], {"x": 2.0}, ["c"], known)
     assert sorted((r.label, r.idx, r.value) for r in once.collect()) == [(0.0, [], []), (0.0, [0, 9], [1.0, 4.0]), (1.0, [], []), (1.0, [0, 7], [2.0, 2.0])]
+
+
+def test_category_deviations_need_no_shuffle(spark):
+    counts = [1, 3, 7, 8]  # of 8 rows
+    dictionary = spark.createDataFrame([(i, n) for i, n in enumerate(counts)], "idx long, n long")
+    scales = fe.category_scales(dictionary, 8)
+    assert "Exchange" not in scales._jdf.queryExecution().toString()
+    want = [np.std([1.0] * n + [0.0] * (8 - n), ddof=1) for n in counts]
+    assert [r.scale for r in scales.orderBy("idx").collect()] == pytest.approx(want)
+    assert scales.where("idx = 3").first().scale == 0
