fleet_dashboard: read monitoring files once, old ones by path only

Symptom: fleet_dashboard took 14,333 task seconds per GB of input, nearly all JVM CPU.
Evidence: its plan scanned and parsed all files six times, for joins of node and group totals with their latest heartbeats, and parsed files that the retention window then dropped.
Fix: samples are added up once by node and time, nodes and groups follow from those sums without joins, and a file's time is compared before its text is parsed; fleet_metric_merge uses the same filter.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1862 -> 145 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.03 GB, longest task 34 -> 7 s, peak JVM execution memory of a task 103 -> 68 MB; at 6 GB of input CPU 10301 -> 238 s, shuffle 0.09 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 0.20 GB, longest task 127 -> 12 s, peak JVM execution memory of a task 109 -> 76 MB; with hot keys, at 1 GB of input CPU 1837 -> 132 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.03 GB, longest task 37 -> 6 s, peak JVM execution memory of a task 103 -> 68 MB.

@@ -26,6 +26,12 @@ def metric_samples(spark: SparkSession, root: str, report_path: str | None = Non
     return parsed.where("usable").select(*te.SAMPLE_COLUMNS)
 
 
+def _retained(spark: SparkSession, root: str, as_of: str, keep: str) -> DataFrame:
+    """Samples of the last ``keep`` before ``as_of``, and later ones."""
+    files, now = read_table(spark, root, "metric_files"), _as_of(as_of)
+    return te.retain(te.samples(files, te.retained_since(now, keep)), now, keep)
+
+
 def metric_merge(spark: SparkSession, root: str, as_of: str = AS_OF, keep: str = "30 minutes",
                  out_path: str | None = None) -> DataFrame:
     """Samples of the last ``keep`` before ``as_of``, written as one CSV with a header.
@@ -34,13 +40,13 @@ def metric_merge(spark: SparkSession, root: str, as_of: str = AS_OF, keep: str =
     so it is written as a single file; each run replaces the previous one.
     """
     out_path = out_path or f"{job_dir(spark, 'fleet', fresh=True)}/merged"
-    merged = te.retain(te.samples(read_table(spark, root, "metric_files")), _as_of(as_of), keep)
+    merged = _retained(spark, root, as_of, keep)
     sinks.write_delimited(merged, out_path, single_file=True)
     return merged
 
 
 def dashboard(spark: SparkSession, root: str, as_of: str = AS_OF, keep: str = "30 minutes") -> DataFrame:
-    merged = te.retain(te.samples(read_table(spark, root, "metric_files")), _as_of(as_of), keep)
+    merged = _retained(spark, root, as_of, keep)
     return te.rollup(merged, _as_of(as_of))
 
 
