@@ -96,10 +96,12 @@ def distinct_rows(df: DataFrame, key: str) -> DataFrame:
     """One row for each ``key``, of which all rows are copies.
 
     Only keys are shuffled, and the rows of repeated ones; usually these are few.
+    They are written, so that each use of the result reads ``df`` once.
     """
     repeated = stored(df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(F.col(key).alias("_repeated")), "distinct-rows")
     same = F.col(key).eqNullSafe(F.col("_repeated"))
-    return df.join(repeated, same, "left_anti").unionByName(df.join(repeated, same, "left_semi").dropDuplicates([key]))
+    copied = stored(df.join(repeated, same, "left_semi").dropDuplicates([key]), "distinct-rows")
+    return df.join(repeated, same, "left_anti").unionByName(copied)
 
 
 def packed_features(rows: DataFrame, label: str, numeric: list[str], scales: dict[str, float], categorical: list[str], known: DataFrame) -> DataFrame:

@@ -183,3 +183,13 @@ def test_category_deviations_need_no_shuffle(spark):
     want = [np.std([1.0] * n + [0.0] * (8 - n), ddof=1) for n in counts]
     assert [r.scale for r in scales.orderBy("idx").collect()] == pytest.approx(want)
     assert scales.where("idx = 3").first().scale == 0
+
+
+def test_each_use_of_distinct_rows_scans_the_table_once(spark, tmp_path):
+    rows = [(1, "a"), (2, None), (2, None), (None, "b"), (None, "b"), (3, "")]  # made up
+    spark.createDataFrame(rows, "id long, c string").write.parquet(f"{tmp_path}/log")
+    once = fe.distinct_rows(spark.read.parquet(f"{tmp_path}/log"), "id")
+    scans = once._jdf.queryExecution().executedPlan().toString().split("FileScan")  # before it runs, as a plan that ran is shown twice
+    assert sum(f"{tmp_path}/log" in scan for scan in scans) == 1
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(set(rows), key=str)
+    assert fe.distinct_rows(spark.createDataFrame([], "id long, c string"), "id").count() == 0
